@@ -41,6 +41,16 @@ BRONZE_COLUMNS = [
 ]
 
 
+# Schema of a bronze audit record as delivered (requestParams forced to a string map).
+BRONZE_DDL = (
+    "requestId string, timestamp bigint, workspaceId bigint, version string, serviceName string, "
+    "actionName string, userIdentity struct<email:string>, requestParams map<string,string>, "
+    "response struct<statusCode:bigint,errorMessage:string,result:string>, sessionId string, "
+    "sourceIPAddress string, userAgent string, auditLevel string, accountId string, "
+    "sourceRegion string, source_file string"
+)
+
+
 def user_email():
     """The acting user's email, trimmed and lower-cased (NULL for system events)."""
     return norm_lower(F.col("userIdentity.email"))
