@@ -248,3 +248,29 @@ def validate(bronze: DataFrame) -> DataFrame:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(checks)])
     )
     return bronze.withColumn("reasons", reasons)
+
+
+def first_populated(bronze: DataFrame, schema=None) -> DataFrame:
+    """Per top-level column: its type and the first delivery date with a non-NULL value.
+
+    One aggregation over the table computes every column's first date at
+    once; the single result row is then unpivoted into one row per column.
+    """
+    schema = schema or bronze.schema
+    delivered = date_from_path("source_file")
+    present = set(bronze.columns)
+    aggs = [
+        (F.min(F.when(F.col(f.name).isNotNull(), delivered)) if f.name in present else F.lit(None).cast("date"))
+        .alias(f"c{i}")
+        for i, f in enumerate(schema.fields)
+    ]
+    firsts = bronze.agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.col(f"c{i}").alias("first_seen_date"),
+        )
+        for i, f in enumerate(schema.fields)
+    ]
+    return firsts.select(F.explode(F.array(*entries)).alias("e")).select("e.*")

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custos.operators import audit
+from custos.operators import audit, audit_analytics
 from custos.operators.entitlements import GRANT_COLUMNS, merge_grants
 from custos.session import work_dir
 from custos.sources import versioned
 from custos.sources.tables import read_table
+from custos.streaming import schema_store
 
 _SILVER_SQL = """
 SELECT *, lower(trim(userIdentity.email)) AS email,
@@ -245,3 +246,63 @@ WITH r AS (
   FROM audit_events)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+# --- behavioural analytics -------------------------------------------------------
+
+
+def audit_user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's activity split into sessions separated by more than 30 idle minutes."""
+    return audit_analytics.user_sessions(_bronze(spark, base))
+
+
+AUDIT_USER_SESSIONS_SQL = """
+WITH r AS (SELECT lower(trim(userIdentity.email)) AS email, "timestamp" AS ts, workspaceId
+           FROM audit_events WHERE userIdentity.email IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY email ORDER BY ts) IS NULL
+                       OR ts - lag(ts) OVER (PARTITION BY email ORDER BY ts) > 1800000 THEN 1 ELSE 0 END AS nw
+      FROM r),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY email ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM g)
+SELECT email, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(max(ts) * 1000) AS session_end,
+       count(*) AS records, count(DISTINCT workspaceId) AS workspaces
+FROM s GROUP BY email, sid
+"""
+
+
+def audit_daily_users_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct active users per workspace and day (HLL sketches)."""
+    return audit_analytics.daily_users_approx(_bronze(spark, base))
+
+
+def audit_top_tables_approx(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 most requested tables in table-credential requests."""
+    return audit_analytics.top_tables(_bronze(spark, base), 20)
+
+
+def audit_activity_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per workspace: user-days and approximate p50/p90/p99 of daily actions per user."""
+    return audit_analytics.activity_percentiles(_bronze(spark, base))
+
+
+def audit_anomalous_users(spark: SparkSession, base: str) -> DataFrame:
+    """Every user-day scored against the user's own history and the day's peers."""
+    return audit_analytics.anomalous_user_days(_bronze(spark, base))
+
+
+def audit_user_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Users grouped into behaviour clusters by their service and action mix."""
+    return audit_analytics.user_behaviour_clusters(_bronze(spark, base))
+
+
+def audit_schema_evolution(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Each bronze column, its type, and the first delivery date it is populated.
+
+    The table schema is merged into the schema stored at ``store`` (kept
+    between runs, only ever widened) and every stored column is reported.
+    """
+    store = store or work_dir(spark, "audit_schema")
+    bronze = _bronze(spark, base)
+    merged = schema_store.merge(schema_store.load(spark, store), bronze.schema)
+    schema_store.save(spark, store, merged)
+    return audit.first_populated(bronze, merged)
