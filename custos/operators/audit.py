@@ -190,15 +190,40 @@ def denied_access(bronze: DataFrame) -> DataFrame:
     )
 
 
+# Order that decides which copy of a re-delivered record is kept: the
+# earliest delivery file first, then the record's own fields as tie-breaks.
+DEDUP_ORDER = [
+    "source_file",
+    "timestamp",
+    "serviceName",
+    "actionName",
+    "workspaceId",
+    "sessionId",
+    "sourceIPAddress",
+    "userAgent",
+    "version",
+    "auditLevel",
+    "accountId",
+    "sourceRegion",
+    "userIdentity.email",
+    "response.statusCode",
+    "response.errorMessage",
+    "response.result",
+]
+
+
 def dedup_by_request(bronze: DataFrame) -> DataFrame:
-    """One record per requestId: the row with the smallest source_file.
+    """One record per requestId: the row first in :data:`DEDUP_ORDER`.
 
     A hash aggregation with ``min_by`` (partial aggregation before the
     shuffle), not a sort: re-deliveries are few, so the map side already
     collapses most groups.  Rows equal in every column are interchangeable.
     """
     cols = [c for c in bronze.columns if c != "requestId"]
-    kept = F.min_by(F.struct(*cols), F.col("source_file")).alias("_kept")
+    order = F.struct(
+        *[F.col(c).alias(f"o{i}") for i, c in enumerate(DEDUP_ORDER) if c.split(".")[0] in bronze.columns]
+    )
+    kept = F.min_by(F.struct(*cols), order).alias("_kept")
     return bronze.groupBy("requestId").agg(kept).select("requestId", "_kept.*").select(*bronze.columns)
 
 

@@ -195,7 +195,12 @@ def audit_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 AUDIT_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY requestId ORDER BY source_file) AS rn FROM audit_events)
+  SELECT *, row_number() OVER (PARTITION BY requestId ORDER BY source_file NULLS FIRST,
+           "timestamp" NULLS FIRST, serviceName NULLS FIRST, actionName NULLS FIRST, workspaceId NULLS FIRST,
+           sessionId NULLS FIRST, sourceIPAddress NULLS FIRST, userAgent NULLS FIRST, version NULLS FIRST,
+           auditLevel NULLS FIRST, accountId NULLS FIRST, sourceRegion NULLS FIRST,
+           userIdentity.email NULLS FIRST, response.statusCode NULLS FIRST, response.errorMessage NULLS FIRST,
+           response.result NULLS FIRST) AS rn FROM audit_events)
 WHERE rn = 1
 """
 
