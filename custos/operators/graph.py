@@ -6,8 +6,9 @@ removes pairs already known with a left-anti join, and stops when a round
 discovers nothing.  Because rounds go in increasing path length, the round in
 which a pair is first found is its fewest-edge depth, and cycles terminate
 because known pairs are never rediscovered.  The growing result is
-checkpointed every round so the plan does not grow with the depth of the
-graph, and a lost executor only recomputes one round.
+checkpointed to the shared checkpoint folder every round, so the plan does
+not grow with the depth of the graph and a lost executor only recomputes one
+round.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custos.operators.joins import checked_broadcast
 from custos.session import ensure_checkpoint_dir
 
 # Safety net for malformed input: a graph needs at most (number of nodes)
@@ -53,26 +55,40 @@ def transitive_closure(
     else:
         frontier = e
     frontier = _cut(frontier.withColumn("depth", F.lit(1)))
-    reach = frontier
-    step = e.select(F.col("src").alias("via"), F.col("dst").alias("next"))
+    # The result is the union of the checkpointed rounds: each round is cut
+    # once, and the union's plan is as wide as the number of rounds, not deep.
+    pieces = [frontier]
+    # The edge table is joined every round; broadcast it once its size is known.
+    step = checked_broadcast(e.select(F.col("src").alias("via"), F.col("dst").alias("next")))
     depth = 1
     while depth < MAX_ROUNDS:
         depth += 1
+        known = _union(pieces).select("src", "dst")
+        # Anti-join first: its output is already partitioned by (src, dst), so
+        # the distinct that follows needs no further shuffle.
         discovered = (
             frontier.join(step, frontier["dst"] == step["via"])
             .select(frontier["src"], F.col("next").alias("dst"))
+            .join(known, ["src", "dst"], "left_anti")
             .distinct()
-            .join(reach.select("src", "dst"), ["src", "dst"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         discovered = _cut(discovered)
-        if discovered.isEmpty():
+        if discovered.limit(1).count() == 0:
             break
-        reach = _cut(reach.unionByName(discovered))
+        pieces.append(discovered)
         frontier = discovered
+    reach = _union(pieces)
     return reach.select("src", "dst", F.col("depth").cast("int").alias("depth"))
 
 
+def _union(pieces: list[DataFrame]) -> DataFrame:
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def cyclic_components(closure: DataFrame) -> DataFrame:
     """Strongly connected components of the nodes that lie on a cycle.
 

@@ -91,3 +91,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/custos-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "cut"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (an unpersisted checkpoint is computed again to be written), and a
+    lost executor only recomputes from the written files.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from custos.operators.mutations import conform_schema
+from custos.session import materialize
 from custos.sources import versioned
 
 LEDGER_SCHEMA = "path string, rows bigint, load_id string, loaded_at timestamp"
@@ -81,11 +82,9 @@ def load_new_files(
     ledger_root = _ledger_root(target_root)
     versioned.create_if_absent(spark, ledger_root, LEDGER_SCHEMA)
     done = loaded_files(spark, target_root).select(F.col("path").alias(file_col))
-    new_files = (
-        landed.join(done, file_col, "left_anti")
-        .groupBy(file_col)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .checkpoint(eager=True)
+    new_files = materialize(
+        landed.join(done, file_col, "left_anti").groupBy(file_col).agg(F.count(F.lit(1)).alias("rows")),
+        "new-files",
     )
     if new_files.isEmpty():
         return versioned.read(spark, target_root)
