@@ -1,11 +1,11 @@
 """Reachability over edge tables: group nesting and lineage graphs.
 
-Both closures are breadth-first and semi-naive: each round joins only the
-pairs discovered in the previous round (the frontier) with the edge table,
-removes pairs already known with a left-anti join, and stops when a round
-discovers nothing.  Because rounds go in increasing path length, the round in
-which a pair is first found is its fewest-edge depth, and cycles terminate
-because known pairs are never rediscovered.  The growing result is
+Both closures are semi-naive: each round joins only the pairs found in the
+previous round with the pairs they can extend, removes pairs already known
+with a left-anti join, and stops when a round finds nothing.  Cycles
+terminate because known pairs are never found again.  Single-source lookups
+go breadth-first, one hop per round; whole-graph closures double the reach
+each round.  The growing result is
 checkpointed to the shared checkpoint folder every round, so the plan does
 not grow with the depth of the graph and a lost executor only recomputes one
 round.
@@ -28,6 +28,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    e = (
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .distinct()
+    )
+    return _cut(e)
+
+
 def transitive_closure(
     edges: DataFrame,
     src: str = "src",
@@ -38,23 +47,56 @@ def transitive_closure(
 
     ``edges`` holds columns ``src`` and ``dst`` (NULLs are ignored, repeats
     count once).  ``depth`` is the fewest edges.  With ``sources`` (a one-column
-    DataFrame of start nodes, named ``src``) only paths from those nodes are
-    followed, which keeps a single-reader lookup small.
+    DataFrame of start nodes) only paths from those nodes are followed, by
+    breadth-first search; without, the whole closure is built by distance
+    doubling (:func:`_closure_by_doubling`).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = (
-        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        .distinct()
-    )
-    e = _cut(e)
-    if sources is not None:
-        start = sources.select(F.col(sources.columns[0]).alias("src")).distinct()
-        frontier = e.join(start, "src", "left_semi")
-    else:
-        frontier = e
-    frontier = _cut(frontier.withColumn("depth", F.lit(1)))
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = _edges(edges, src, dst)
+    if sources is None:
+        return _closure_by_doubling(e)
+    start = sources.select(F.col(sources.columns[0]).alias("src")).distinct()
+    return _closure_by_bfs(e, e.join(start, "src", "left_semi"))
+
+
+def _closure_by_doubling(e: DataFrame) -> DataFrame:
+    """Exact shortest hop counts for all pairs in about log2(longest path) rounds.
+
+    Invariant after the round for ``k``: ``known`` holds every pair at
+    distance at most ``k`` with its exact distance, and ``ring`` the pairs at
+    distance exactly ``k``.  A pair at distance D in (k, 2k] has, on a
+    shortest path, a node at distance exactly k from its start, so joining
+    ``ring`` with ``known`` finds it, and the smallest candidate depth is D
+    (every candidate is a real path).  When no pair is at distance exactly
+    2k, no pair is farther either, and the search stops.
+    """
+    ring = _cut(e.withColumn("depth", F.lit(1)))
+    pieces = [ring]
+    k = 1
+    while k < MAX_ROUNDS:
+        known = _union(pieces)
+        step = known.select(
+            F.col("src").alias("via"), F.col("dst").alias("next"), F.col("depth").alias("d2")
+        )
+        found = (
+            ring.join(step, ring["dst"] == step["via"])
+            .select(ring["src"], F.col("next").alias("dst"), (F.lit(k) + F.col("d2")).alias("depth"))
+            .join(known.select("src", "dst"), ["src", "dst"], "left_anti")
+            .groupBy("src", "dst")
+            .agg(F.min("depth").alias("depth"))
+        )
+        found = _cut(found)
+        if found.limit(1).count() == 0:
+            break
+        pieces.append(found)
+        k *= 2
+        ring = found.where(F.col("depth") == k)
+    return _union(pieces).select("src", "dst", F.col("depth").cast("int").alias("depth"))
+
+
+def _closure_by_bfs(e: DataFrame, first: DataFrame) -> DataFrame:
+    """Breadth-first closure from the pairs in ``first`` (depth 1), one hop per round."""
+    frontier = _cut(first.withColumn("depth", F.lit(1)))
     # The result is the union of the checkpointed rounds: each round is cut
     # once, and the union's plan is as wide as the number of rounds, not deep.
     pieces = [frontier]
@@ -78,8 +120,7 @@ def transitive_closure(
             break
         pieces.append(discovered)
         frontier = discovered
-    reach = _union(pieces)
-    return reach.select("src", "dst", F.col("depth").cast("int").alias("depth"))
+    return _union(pieces).select("src", "dst", F.col("depth").cast("int").alias("depth"))
 
 
 def _union(pieces: list[DataFrame]) -> DataFrame:

@@ -157,7 +157,9 @@ def write_reader_extracts(customers: DataFrame, policies: DataFrame, out: str) -
     totals = plan.agg(F.sum("_n"), F.sum("rows")).collect()[0]
     files, rows = int(totals[0] or 1), int(totals[1] or 0)
     tasks = max(1, min(files, -(-rows // EXTRACT_ROWS_PER_TASK)))
-    view = gdpr_secure_extract_all(customers, policies)
+    # The join multiplies every customer row by the readers of its country, so
+    # the customer side is split by the planned output size, not its own size.
+    view = gdpr_secure_extract_all(customers.repartition(tasks), policies)
     keyed = view.join(checked_broadcast(plan.select("analyst_email", "_n", "_offset")), "analyst_email").withColumn(
         "_file", F.col("_offset") + F.pmod(F.xxhash64("id", "creation_date", "customer_email"), F.col("_n"))
     )

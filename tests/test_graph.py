@@ -50,3 +50,11 @@ def test_single_source_closure(spark):
     start = spark.createDataFrame([("r",)], "src string")
     got = {(r.src, r.dst, r.depth) for r in transitive_closure(df, sources=start).collect()}
     assert got == {("r", "g1", 1), ("r", "g2", 2)}
+
+
+def test_long_chain_with_back_edge_and_branches(spark):
+    edges = [(f"c{i}", f"c{i + 1}") for i in range(23)] + [("c23", "c5"), ("c3", "x"), ("x", "c20")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {(r.src, r.dst): r.depth for r in transitive_closure(df).collect()}
+    assert got == brute_closure(edges)
+    assert got[("c5", "c5")] == 19 and got[("c0", "c23")] == 8
