@@ -56,23 +56,23 @@ def user_sessions(bronze: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: in
     ).withColumn(
         "session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = stitched.groupBy("email", "session").agg(
+    # One pass: each piece is spread over its workspaces, its record count is
+    # taken from the first of them, and workspaces are counted distinct.
+    spread = stitched.select(
+        "email", "session", "start", "end", "records", F.posexplode_outer("ws").alias("pos", "w")
+    )
+    sessions = spread.groupBy("email", "session").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.sum("records").alias("records"),
-    )
-    spaces = (
-        stitched.select("email", "session", F.explode("ws").alias("w"))
-        .distinct()
-        .groupBy("email", "session")
-        .agg(F.count(F.lit(1)).alias("workspaces"))
+        F.sum(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.col("records"))).alias("records"),
+        F.count_distinct("w").alias("workspaces"),
     )
-    return sessions.join(spaces, ["email", "session"], "left").select(
+    return sessions.select(
         "email",
         epoch_ms_to_timestamp("start").alias("session_start"),
         epoch_ms_to_timestamp("end").alias("session_end"),
         F.col("records").cast("bigint").alias("records"),
-        F.coalesce("workspaces", F.lit(0)).cast("bigint").alias("workspaces"),
+        F.col("workspaces").cast("bigint").alias("workspaces"),
     )
 
 

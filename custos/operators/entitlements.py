@@ -143,7 +143,9 @@ def effective_privileges(
     closure: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct (principal, object_type, object_name, privilege) each principal holds."""
-    holdings = direct_holdings(grants, owners)
+    # Holdings feed both the principals' own rows and the inherited ones;
+    # checkpoint them once instead of deriving them twice.
+    holdings = direct_holdings(grants, owners).checkpoint(eager=True)
     if closure is None:
         closure = group_closure(memberships)
     inherited = closure.join(holdings, closure["group_name"] == holdings["holder"]).select(
