@@ -155,6 +155,31 @@ def effective_privileges(
     return own.unionByName(inherited).distinct()
 
 
+def holds(needs: DataFrame, holdings: DataFrame, closure: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``held`` to each need (principal, object_type, object_name, privilege).
+
+    A need is held when the principal, or any group it belongs to, holds the
+    privilege directly (grant or ownership).  The needs are expanded only by
+    the requester's own groups and then matched against the direct holdings,
+    so the full effective-privilege table (every member times everything each
+    of their groups holds) is never built.  ``key`` names the columns that
+    identify a need; the output has one row per distinct need.
+    """
+    cols = key + ["principal", "object_type", "object_name", "privilege"]
+    need = needs.select(*cols).distinct()
+    selves = need.select(F.col("principal").alias("member"), F.col("principal").alias("group_name")).distinct()
+    who = closure.select("member", "group_name").unionByName(selves)
+    expanded = need.join(who, need["principal"] == who["member"]).select(
+        *cols, F.col("group_name").alias("holder")
+    )
+    hit = expanded.join(
+        holdings.select("holder", "object_type", "object_name", "privilege"),
+        ["holder", "object_type", "object_name", "privilege"],
+        "left_semi",
+    ).select(*cols).distinct().withColumn("held", F.lit(True))
+    return need.join(hit, cols, "left").select(*cols, F.coalesce("held", F.lit(False)).alias("held"))
+
+
 def _normalized_requests(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id",
@@ -165,12 +190,12 @@ def _normalized_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def authorize_requests(requests: DataFrame, effective: DataFrame) -> DataFrame:
+def authorize_requests(requests: DataFrame, holdings: DataFrame, closure: DataFrame) -> DataFrame:
     """allowed per catalog/schema/table/view request (PATH requests excluded).
 
     Each request becomes its list of required holdings (the privilege itself,
-    plus USAGE on the parents); one join against the effective holdings and
-    one aggregation per request decide it.
+    plus USAGE on the parents), checked with :func:`holds`; a request is
+    allowed when every requirement is held.
     """
     req = _normalized_requests(requests).where(F.col("object_type") != "PATH")
     name = F.col("object_name")
@@ -191,13 +216,10 @@ def authorize_requests(requests: DataFrame, effective: DataFrame) -> DataFrame:
         F.col("need.n").alias("object_name"),
         F.col("need.p").alias("privilege"),
     )
-    held = effective.select("principal", "object_type", "object_name", "privilege").withColumn(
-        "held", F.lit(True)
-    )
     decided = (
-        checks.join(held, ["principal", "object_type", "object_name", "privilege"], "left")
+        holds(checks, holdings, closure, ["request_id"])
         .groupBy("request_id")
-        .agg(F.bool_and(F.coalesce(F.col("held"), F.lit(False))).alias("allowed"))
+        .agg(F.bool_and("held").alias("allowed"))
     )
     # Requests whose fields are NULL still get a (denied) row.
     return req.select("request_id").join(decided, "request_id", "left").select(
@@ -234,7 +256,9 @@ def match_locations(
     return paths.join(best, key, "left")
 
 
-def authorize_paths(requests: DataFrame, locations: DataFrame, effective: DataFrame) -> DataFrame:
+def authorize_paths(
+    requests: DataFrame, locations: DataFrame, holdings: DataFrame, closure: DataFrame
+) -> DataFrame:
     """For PATH requests: the matched location and whether the privilege is held on it."""
     req = requests.where(norm_object_type("object_type") == "PATH").select(
         "request_id",
@@ -242,13 +266,16 @@ def authorize_paths(requests: DataFrame, locations: DataFrame, effective: DataFr
         norm_upper("privilege").alias("privilege"),
         F.col("object_name").alias("path"),
     )
-    matched = match_locations(req, locations).withColumn("location_key", norm_lower("location"))
-    held = (
-        effective.where(F.col("object_type") == "EXTERNAL LOCATION")
-        .select("principal", "privilege", F.col("object_name").alias("location_key"))
-        .withColumn("held", F.lit(True))
+    matched = match_locations(req, locations)
+    needs = matched.where(F.col("location").isNotNull()).select(
+        "request_id",
+        "principal",
+        F.lit("EXTERNAL LOCATION").alias("object_type"),
+        norm_lower("location").alias("object_name"),
+        "privilege",
     )
-    return matched.join(held, ["principal", "privilege", "location_key"], "left").select(
+    checked = holds(needs, holdings, closure, ["request_id"]).select("request_id", "held")
+    return matched.join(checked, "request_id", "left").select(
         "request_id",
         "location",
         (F.col("location").isNotNull() & F.coalesce("held", F.lit(False))).alias("allowed"),
@@ -285,22 +312,31 @@ def unused_grants(grants: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def access_review(grants: DataFrame, audit: DataFrame, effective: DataFrame) -> DataFrame:
+def table_readers(holdings: DataFrame, closure: DataFrame) -> DataFrame:
+    """(table_name, user): users holding SELECT on a table directly or through groups.
+
+    Holdings are narrowed to TABLE/SELECT before they meet the group closure,
+    so only the answer's pairs are produced, not every effective privilege.
+    """
+    selects = holdings.where((F.col("object_type") == "TABLE") & (F.col("privilege") == "SELECT")).select(
+        "holder", F.col("object_name").alias("table_name")
+    )
+    users = closure.where(F.col("member").contains("@")).select("member", "group_name")
+    via_groups = selects.join(users, selects["holder"] == users["group_name"]).select(
+        "table_name", F.col("member").alias("user")
+    )
+    direct = selects.where(F.col("holder").contains("@")).select("table_name", F.col("holder").alias("user"))
+    return via_groups.unionByName(direct).distinct()
+
+
+def access_review(grants: DataFrame, audit: DataFrame, holdings: DataFrame, closure: DataFrame) -> DataFrame:
     """Per granted table: users who may read it, users who did, and readers who never did."""
     tables = (
         grants.where(norm_object_type("object_type") == "TABLE")
         .select(norm_lower("object_name").alias("table_name"))
         .distinct()
     )
-    may = (
-        effective.where(
-            (F.col("object_type") == "TABLE")
-            & (F.col("privilege") == "SELECT")
-            & F.col("principal").contains("@")
-        )
-        .select(F.col("object_name").alias("table_name"), F.col("principal").alias("user"))
-        .distinct()
-    )
+    may = table_readers(holdings, closure)
     did = (
         _credential_uses(audit)
         .where(F.col("email").isNotNull() & F.col("table_name").isNotNull())
@@ -325,14 +361,21 @@ def access_review(grants: DataFrame, audit: DataFrame, effective: DataFrame) ->
     )
 
 
-def access_outside_policy(audit: DataFrame, effective: DataFrame) -> DataFrame:
+def access_outside_policy(audit: DataFrame, holdings: DataFrame, closure: DataFrame) -> DataFrame:
     """Successful table-credential requests by users without effective SELECT on the table."""
     uses = _credential_uses(audit).where((F.col("status") == 200) & F.col("email").isNotNull())
-    select_held = effective.where(
-        (F.col("object_type") == "TABLE") & (F.col("privilege") == "SELECT")
-    ).select(F.col("principal").alias("email"), F.col("object_name").alias("table_name"))
-    return (
-        uses.join(select_held, ["email", "table_name"], "left_anti")
-        .groupBy("email", "table_name")
-        .agg(F.count(F.lit(1)).alias("requests"))
+    per_pair = uses.groupBy("email", "table_name").agg(F.count(F.lit(1)).alias("requests"))
+    needs = per_pair.select(
+        F.col("email").alias("principal"),
+        F.lit("TABLE").alias("object_type"),
+        F.col("table_name").alias("object_name"),
+        F.lit("SELECT").alias("privilege"),
+    )
+    lacking = holds(needs, holdings, closure, []).where(~F.col("held")).select(
+        F.col("principal").alias("email"), F.col("object_name").alias("table_name")
+    )
+    # A request without a table name lacks SELECT too; match it null-safely.
+    on = per_pair["email"].eqNullSafe(lacking["email"]) & per_pair["table_name"].eqNullSafe(
+        lacking["table_name"]
     )
+    return per_pair.join(lacking, on, "left_semi")
