@@ -21,13 +21,13 @@ skew splitting, since a country can hold a third of the customers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custos.functions.text import mask_sha1, norm_lower, norm_upper
 from custos.operators.graph import transitive_closure
 from custos.operators.joins import checked_broadcast
-from custos.session import materialize
+from custos.sources.layout import DEFAULT_ROWS_PER_TASK, sized_write
 
 # Columns a policy view exposes, in order; address is never shown.
 VIEW_COLUMNS = [
@@ -124,52 +124,29 @@ def gdpr_secure_extract_all(customers: DataFrame, policies: DataFrame) -> DataFr
     return _masked_view(joined, extra=["analyst_email"])
 
 
-# Rows per output file and per write task of the per-reader extracts.
-EXTRACT_ROWS_PER_FILE = 1_000_000
-EXTRACT_ROWS_PER_TASK = 250_000
-
-
 def write_reader_extracts(customers: DataFrame, policies: DataFrame, out: str) -> None:
     """Write :func:`gdpr_secure_extract_all` partitioned by reader, one folder per reader.
 
-    The file layout is planned from counts, not data: a reader's extract size
-    is the sum over their countries of the country's customer count, so a
-    reader gets ``ceil(rows / EXTRACT_ROWS_PER_FILE)`` files.  Rows are spread
-    over a reader's files by a hash and the write is hash-partitioned on a
-    dense file number, so a reader who sees a third of all customers is
-    written by many tasks while small readers share tasks, and the number of
-    files stays near one per reader instead of one per reader and task.
+    A reader's extract size is known before the join: the sum over the
+    reader's countries of each country's customer count.  Those counts plan
+    the file layout (:func:`custos.sources.layout.sized_write`), and since
+    the join multiplies each customer row by the readers of its country, the
+    customer side is split by the planned output size rather than its own.
     """
     per_country = customers.groupBy(norm_upper("country").alias("country_key")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    policy = reader_country_policy(policies)
-    sizes = policy.join(per_country, "country_key").groupBy(F.col("reader").alias("analyst_email")).agg(
-        F.sum("n").alias("rows")
-    )
-    plan = sizes.select(
-        "analyst_email",
-        "rows",
-        F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(EXTRACT_ROWS_PER_FILE))).alias("_n"),
-    )
-    w = Window.orderBy("analyst_email").rowsBetween(Window.unboundedPreceding, -1)
-    plan = materialize(plan.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))), "extract-plan")
-    totals = plan.agg(F.sum("_n"), F.sum("rows")).collect()[0]
-    files, rows = int(totals[0] or 1), int(totals[1] or 0)
-    tasks = max(1, min(files, -(-rows // EXTRACT_ROWS_PER_TASK)))
-    # The join multiplies every customer row by the readers of its country, so
-    # the customer side is split by the planned output size, not its own size.
-    view = gdpr_secure_extract_all(customers.repartition(tasks), policies)
-    keyed = view.join(checked_broadcast(plan.select("analyst_email", "_n", "_offset")), "analyst_email").withColumn(
-        "_file", F.col("_offset") + F.pmod(F.xxhash64("id", "creation_date", "customer_email"), F.col("_n"))
-    )
-    (
-        keyed.repartition(tasks, "_file")
-        .select(*view.columns)
-        .write.mode("overwrite")
-        .partitionBy("analyst_email")
-        .parquet(out)
+    counts = (
+        reader_country_policy(policies)
+        .join(per_country, "country_key")
+        .groupBy(F.col("reader").alias("analyst_email"))
+        .agg(F.sum("n").alias("rows"))
     )
+    counts = counts.checkpoint(eager=True)
+    rows = counts.agg(F.sum("rows")).collect()[0][0] or 0
+    split = max(1, -(-int(rows) // DEFAULT_ROWS_PER_TASK))
+    view = gdpr_secure_extract_all(customers.repartition(split), policies)
+    sized_write(view, "analyst_email", out, counts=counts, hash_columns=["id", "creation_date", "customer_email"])
 
 
 def update_policy(policies: DataFrame, reader: str | Column, country: str, flag: int) -> DataFrame:

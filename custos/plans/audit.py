@@ -14,6 +14,7 @@ from custos.operators import audit, audit_analytics
 from custos.operators.entitlements import GRANT_COLUMNS, merge_grants
 from custos.session import work_dir
 from custos.sources import versioned
+from custos.sources.layout import sized_write
 from custos.sources.tables import read_table
 from custos.streaming import schema_store
 
@@ -52,13 +53,14 @@ def audit_split_by_service(spark: SparkSession, base: str, out: str | None = Non
     """One silver dataset per service (lower-cased name) and its row count.
 
     The datasets are the partitions of one write partitioned by the
-    lower-cased service name, so the split is a single pass with no shuffle.
+    lower-cased service name, with files sized from per-service counts so a
+    dominant service is written by many tasks and small ones share tasks.
     Every dataset is then granted ALL PRIVILEGES to ``account users`` in the
     job's grant table.
     """
     out = out or work_dir(spark, "audit_by_service")
     silver = audit.silver(_bronze(spark, base)).withColumn("service_table", F.lower("serviceName"))
-    silver.write.mode("overwrite").partitionBy("service_table").parquet(f"{out}/datasets")
+    sized_write(silver, "service_table", f"{out}/datasets")
     written = spark.read.schema(silver.schema).parquet(f"{out}/datasets")
     sizes = written.groupBy("service_table").agg(F.count(F.lit(1)).alias("rows"))
     grants_root = f"{out}/grants"

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from custos.operators.joins import checked_broadcast
 from custos.operators.mutations import conform_schema
 from custos.session import materialize
 from custos.sources import versioned
@@ -82,13 +83,19 @@ def load_new_files(
     ledger_root = _ledger_root(target_root)
     versioned.create_if_absent(spark, ledger_root, LEDGER_SCHEMA)
     done = loaded_files(spark, target_root).select(F.col("path").alias(file_col))
-    new_files = materialize(
-        landed.join(done, file_col, "left_anti").groupBy(file_col).agg(F.count(F.lit(1)).alias("rows")),
-        "new-files",
-    )
-    if new_files.isEmpty():
+    # Work at the file level: count rows per landed file (a partial
+    # aggregation), drop files in the ledger, then keep the rows of the new
+    # files with a (size-checked) broadcast semi-join, so no row is shuffled.
+    per_file = landed.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
+    new_files = materialize(per_file.join(checked_broadcast(done), file_col, "left_anti"), "new-files")
+    if new_files.limit(1).count() == 0:
         return versioned.read(spark, target_root)
-    rows = landed.join(new_files.select(file_col), file_col, "left_semi")
+    rows = landed.join(checked_broadcast(new_files.select(file_col)), file_col, "left_semi")
+    _publish_load(spark, target_root, ledger_root, new_files, conform_schema(rows, schema), file_col)
+    return versioned.read(spark, target_root)
+
+
+def _publish_load(spark, target_root, ledger_root, new_files, rows, file_col) -> None:
     load_id = uuid.uuid4().hex
     versioned.append(
         new_files.select(
@@ -99,7 +106,39 @@ def load_new_files(
         ),
         ledger_root,
     )
-    versioned.append(conform_schema(rows, schema), target_root, tag=load_id)
+    versioned.append(rows, target_root, tag=load_id)
+
+
+def load_new_json_files(
+    spark: SparkSession,
+    location: str,
+    target_root: str,
+    schema: StructType | str,
+    glob: str = "*.json",
+) -> DataFrame:
+    """``COPY INTO target FROM location FILEFORMAT=JSON``, reading only files not yet loaded.
+
+    New files are found from the file listing (metadata only) against the
+    ledger; only their paths are handed to the JSON reader, so a rerun reads
+    nothing and a load after new files arrive reads just those files.
+    """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    versioned.create_if_absent(spark, target_root, schema)
+    ledger_root = _ledger_root(target_root)
+    versioned.create_if_absent(spark, ledger_root, LEDGER_SCHEMA)
+    done = loaded_files(spark, target_root).select("path")
+    listed = file_inventory(spark, location, glob).select("path")
+    fresh = [r["path"] for r in listed.join(checked_broadcast(done), "path", "left_anti").collect()]
+    if not fresh:
+        return versioned.read(spark, target_root)
+    landed = spark.read.schema(schema).json(fresh).withColumn("_path", F.col("_metadata.file_path"))
+    landed = materialize(landed, "landed")
+    per_file = landed.groupBy(F.col("_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    found = per_file.select("path")
+    empty = spark.createDataFrame([(p,) for p in fresh], "path string").join(found, "path", "left_anti")
+    new_files = per_file.unionByName(empty.withColumn("rows", F.lit(0).cast("bigint")))
+    _publish_load(spark, target_root, ledger_root, new_files, conform_schema(landed.drop("_path"), schema), "path")
     return versioned.read(spark, target_root)
 
 

@@ -48,3 +48,18 @@ def test_compaction_keeps_rows_and_cuts_files(spark, sf0001, scratch):
     assert sorted(map(tuple, out.select(cols).collect())) == sorted(map(tuple, events.select(cols).collect()))
     for part in glob.glob(f"{scratch}/big/v=*/workspaceId=*"):
         assert len(glob.glob(f"{part}/*.parquet")) == 1
+
+
+def test_json_copy_into_reads_only_new_files(spark, sf0001, scratch):
+    customers = read_table(spark, sf0001, "customers")
+    files.export_json(customers.where(F.col("id") % 2 == 0), f"{scratch}/landing/a", 2)
+    target = f"{scratch}/typed"
+    first = files.load_new_json_files(spark, f"{scratch}/landing", target, CUSTOMER_DDL)
+    n_even = customers.where(F.col("id") % 2 == 0).count()
+    assert first.count() == n_even
+    assert files.load_new_json_files(spark, f"{scratch}/landing", target, CUSTOMER_DDL).count() == n_even
+    files.export_json(customers.where(F.col("id") % 2 == 1), f"{scratch}/landing/b", 2)
+    both = files.load_new_json_files(spark, f"{scratch}/landing", target, CUSTOMER_DDL)
+    cols = [c for c in both.columns]
+    assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, customers.select(*cols).collect()), key=repr)
+    assert files.loaded_files(spark, target).count() == 4
