@@ -262,3 +262,20 @@ def policy_conflicts(policies: DataFrame) -> DataFrame:
         )
         .where(F.col("variants") >= 2)
     )
+
+
+def create_secure_view(
+    spark,
+    name: str,
+    customers: DataFrame,
+    policies: DataFrame,
+    reader: str | Column | None = None,
+) -> DataFrame:
+    """``CREATE OR REPLACE TEMP VIEW name AS`` the policy view, bound to ``reader``.
+
+    Without a reader the view is bound to ``current_user()`` of the session.
+    The view is re-evaluated at each read, so policy changes show at once.
+    """
+    view = gdpr_secure_view(customers, policies, reader if reader is not None else F.current_user())
+    view.createOrReplaceTempView(name)
+    return spark.table(name)
