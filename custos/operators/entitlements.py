@@ -91,7 +91,7 @@ def show_grants(grants: DataFrame, objects: list[tuple[str, str]]) -> DataFrame:
     )
     return held_grants(grants).join(
         checked_broadcast(wanted), ["object_type", "object_name"], "left_semi"
-    )
+    ).select(*GRANT_COLUMNS)
 
 
 def current_owners(owners: DataFrame) -> DataFrame:

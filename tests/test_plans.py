@@ -26,3 +26,15 @@ def test_report_scans_prune_columns_and_push_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(serviceName), EqualTo(serviceName,dataCatalog)]" in text
     scan = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "userAgent" not in scan and "requestParams" not in scan
+
+
+def test_show_grants_columns_and_rows(spark, sf001):
+    from custos.operators.entitlements import GRANT_COLUMNS, held_grants, show_grants
+
+    grants = read_table(spark, sf001, "grants")
+    held = held_grants(grants)
+    one = held.where("object_type = 'TABLE'").orderBy("object_name").first()
+    out = show_grants(grants, [(" table ", one.object_name.upper())])
+    assert out.columns == GRANT_COLUMNS
+    want = {tuple(r) for r in held.where(f"object_type = 'TABLE' AND object_name = '{one.object_name}'").collect()}
+    assert {tuple(r) for r in out.collect()} == want
