@@ -1,13 +1,15 @@
 """Session settings and shared working folders.
 
 Jobs that cut lineage or write intermediate tables use the shared folder named
-by the cluster in ``spark.checkpoint.dir``.  The library never invents a
-machine-local folder: if the setting is missing, :func:`checkpoint_root`
-raises, and callers (tests, command-line runs) set it explicitly.
+by the cluster in ``spark.checkpoint.dir``.  If the setting is missing, a
+cluster session fails with a clear error; only a local-mode session (a single
+JVM, whose local folders every executor thread shares) falls back to a fresh
+temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,36 +53,44 @@ def build_session(
     return spark
 
 
+def _configured_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+
+
+def _local_fallback(spark: SparkSession) -> str:
+    # In local mode every executor thread runs in this JVM, so a folder of
+    # this machine is shared by all of them; on a cluster it would not be.
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+        )
+    folder = tempfile.mkdtemp(prefix="custos-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make the SparkContext use the cluster's checkpoint folder; return it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(_configured_dir(spark) or _local_fallback(spark))
+    return sc.getCheckpointDir()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder configured in ``spark.checkpoint.dir`` (not the per-context subfolder)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = _configured_dir(spark)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    return _local_fallback(spark).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
