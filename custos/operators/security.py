@@ -21,7 +21,7 @@ skew splitting, since a country can hold a third of the customers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custos.functions.text import mask_sha1, norm_lower, norm_upper
@@ -279,3 +279,40 @@ def create_secure_view(
     view = gdpr_secure_view(customers, policies, reader if reader is not None else F.current_user())
     view.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def policy_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Validity intervals of every analyst's policy.
+
+    The starting rows of ``policies`` are valid from the beginning (NULL
+    ``valid_from``) until the analyst's first change; each change is valid
+    from its ``changed_at`` until the next change of the same analyst (ties
+    ordered by ``change_id``), the last one open-ended (NULL ``valid_to``).
+    Analysts are keyed by trimmed lower-case email.  A window per analyst
+    orders only that analyst's changes, a few rows each.
+    """
+    key = norm_lower("analyst_email")
+    steps = changes.select(
+        key.alias("analyst_email"),
+        "country_filter",
+        "gdpr_filter",
+        F.col("changed_at").alias("valid_from"),
+        "change_id",
+    )
+    w = Window.partitionBy("analyst_email").orderBy("valid_from", "change_id")
+    changed = steps.withColumn("valid_to", F.lead("valid_from").over(w))
+    first = steps.groupBy("analyst_email").agg(F.min("valid_from").alias("valid_to"))
+    initial = (
+        policies.select(key.alias("analyst_email"), "country_filter", "gdpr_filter")
+        .join(first, "analyst_email", "left")
+        .select(
+            "analyst_email",
+            "country_filter",
+            "gdpr_filter",
+            F.lit(None).cast("timestamp").alias("valid_from"),
+            "valid_to",
+            F.lit(None).cast("bigint").alias("change_id"),
+        )
+    )
+    cols = ["analyst_email", "country_filter", "gdpr_filter", "valid_from", "valid_to", "change_id"]
+    return initial.select(*cols).unionByName(changed.select(*cols))

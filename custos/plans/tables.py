@@ -292,3 +292,23 @@ def generate_uuids(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
 
 def landed_path(base: str) -> str:
     return table_path(base, "customers")
+
+
+def policy_history(spark: SparkSession, base: str) -> DataFrame:
+    """Validity intervals of each analyst's policy, from the starting table and the change log."""
+    from custos.operators.security import policy_history as history
+
+    return history(read_table(spark, base, "analyst_permissions"), read_table(spark, base, "policy_changes"))
+
+
+POLICY_HISTORY_SQL = """
+WITH c AS (SELECT lower(trim(analyst_email)) AS analyst_email, country_filter, gdpr_filter,
+                  changed_at AS valid_from, change_id FROM policy_changes)
+SELECT p.analyst_email, p.country_filter, p.gdpr_filter, NULL::TIMESTAMPTZ AS valid_from,
+       (SELECT min(valid_from) FROM c WHERE c.analyst_email = p.analyst_email) AS valid_to, NULL::BIGINT AS change_id
+FROM (SELECT lower(trim(analyst_email)) AS analyst_email, country_filter, gdpr_filter FROM analyst_permissions) p
+UNION ALL
+SELECT analyst_email, country_filter, gdpr_filter, valid_from,
+       lead(valid_from) OVER (PARTITION BY analyst_email ORDER BY valid_from, change_id) AS valid_to, change_id
+FROM c
+"""
