@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a side may hold to be broadcast.  Rows here are narrow (a few short
-# strings), so the bound keeps the broadcast well under the default 8 MB
-# relation limit per executor.
+# strings), so a side within the bound is a few megabytes, small enough to
+# ship to every executor.
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-def small_or_none(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows (counts at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its measured size is within ``max_rows``, else ``df`` unchanged."""
-    return F.broadcast(df) if small_or_none(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

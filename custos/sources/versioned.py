@@ -35,20 +35,24 @@ def versions(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def _entries(spark: SparkSession, root: str) -> list:
+    """All log rows of ``root``, oldest first (one small read; a log holds one row per rewrite or append)."""
+    return versions(spark, root).orderBy("version").collect()
+
+
 def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(version, path) of the latest logged version, or None."""
-    row = versions(spark, root).orderBy(F.col("version").desc()).limit(1).collect()
-    return (row[0]["version"], row[0]["path"]) if row else None
+    rows = _entries(spark, root)
+    return (rows[-1]["version"], rows[-1]["path"]) if rows else None
 
 
 def current_paths(spark: SparkSession, root: str) -> list[str]:
     """Folders that make up the table: the latest full version and later appends."""
-    log = versions(spark, root)
-    last_full = log.where(F.col("kind") == "full").agg(F.max("version")).collect()[0][0]
-    if last_full is None:
+    rows = _entries(spark, root)
+    fulls = [i for i, r in enumerate(rows) if r["kind"] == "full"]
+    if not fulls:
         return []
-    rows = log.where(F.col("version") >= last_full).orderBy("version").select("path").collect()
-    return [r["path"] for r in rows]
+    return [r["path"] for r in rows[fulls[-1]:]]
 
 
 def exists(spark: SparkSession, root: str) -> bool:

@@ -9,7 +9,6 @@ from collections import Counter
 from zoneinfo import ZoneInfo
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from custos.functions.text import principal_namespace
