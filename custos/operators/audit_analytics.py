@@ -193,13 +193,13 @@ def user_behaviour_clusters(bronze: DataFrame, k: int = 4, seed: int = 7) -> Dat
         F.col("email").isNotNull()
     )
     services = [r[0] for r in rows.select("serviceName").distinct().orderBy("serviceName").collect() if r[0]]
+    # The action vocabulary is small (a few dozen names), so every action is a feature.
     actions = [
         r[0]
         for r in rows.where(F.col("actionName").isNotNull())
-        .groupBy("actionName")
-        .count()
-        .orderBy(F.col("count").desc(), "actionName")
-        .limit(50)
+        .select("actionName")
+        .distinct()
+        .orderBy("actionName")
         .collect()
     ]
     total = rows.groupBy("email").agg(F.count(F.lit(1)).alias("records"))
