@@ -17,6 +17,11 @@ def epoch_ms_to_timestamp(c: ColumnOrName) -> Column:
     return F.timestamp_millis(_col(c))
 
 
+def epoch_ms_to_utc_date(c: ColumnOrName) -> Column:
+    """The UTC calendar date of an epoch-millisecond instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(c) / F.lit(86_400_000)).cast("int"))
+
+
 def epoch_ms_to_local(c: ColumnOrName, zone: str) -> Column:
     """Epoch milliseconds to the wall-clock time in ``zone``, as TIMESTAMP_NTZ.
 

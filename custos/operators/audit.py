@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
-from custos.functions.time import date_from_path, epoch_ms_to_local, epoch_ms_to_timestamp
+from custos.functions.time import (
+    date_from_path,
+    epoch_ms_to_local,
+    epoch_ms_to_timestamp,
+    epoch_ms_to_utc_date,
+)
 
 CATALOG_SERVICE = "dataCatalog"
 TABLE_CREDENTIAL_ACTION = "generateTemporaryTableCredential"
@@ -60,7 +65,7 @@ def silver(bronze: DataFrame) -> DataFrame:
     """Bronze rows plus ``email``, ``date_time`` (UTC instant) and ``date`` (UTC date)."""
     ts = epoch_ms_to_timestamp("timestamp")
     return bronze.withColumns(
-        {"email": user_email(), "date_time": ts, "date": F.to_date(ts)}
+        {"email": user_email(), "date_time": ts, "date": epoch_ms_to_utc_date("timestamp")}
     )
 
 
@@ -149,7 +154,7 @@ def error_rates(bronze: DataFrame) -> DataFrame:
 
 def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Records delivered on a later day than they happened, per workspace and delay in days."""
-    delay = F.datediff(date_from_path("source_file"), F.to_date(epoch_ms_to_timestamp("timestamp")))
+    delay = F.datediff(date_from_path("source_file"), epoch_ms_to_utc_date("timestamp"))
     return (
         bronze.select("workspaceId", delay.alias("delay_days"))
         .where(F.col("delay_days") >= 1)

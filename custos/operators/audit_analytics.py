@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custos.functions.time import epoch_ms_to_timestamp
+from custos.functions.time import epoch_ms_to_timestamp, epoch_ms_to_utc_date
 from custos.operators.audit import (
     TABLE_CREDENTIAL_ACTION,
     service_log,
@@ -85,7 +85,7 @@ def daily_users_approx(bronze: DataFrame, lg_k: int = 14) -> DataFrame:
     """
     days = bronze.select(
         "workspaceId",
-        F.to_date(epoch_ms_to_timestamp("timestamp")).alias("date"),
+        epoch_ms_to_utc_date("timestamp").alias("date"),
         user_email().alias("email"),
     ).where(F.col("email").isNotNull())
     return days.groupBy("workspaceId", "date").agg(
@@ -118,7 +118,7 @@ def daily_activity(bronze: DataFrame) -> DataFrame:
         bronze.select(
             "workspaceId",
             user_email().alias("email"),
-            F.to_date(epoch_ms_to_timestamp("timestamp")).alias("date"),
+            epoch_ms_to_utc_date("timestamp").alias("date"),
         )
         .where(F.col("email").isNotNull())
         .groupBy("workspaceId", "email", "date")
