@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import mask_sha1, norm_lower, norm_upper
 from custos.operators.graph import transitive_closure
-from custos.operators.joins import checked_broadcast
+from custos.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast, is_small, salted_join
 from custos.sources.layout import DEFAULT_ROWS_PER_TASK, sized_write
 
 # Columns a policy view exposes, in order; address is never shown.
@@ -114,16 +114,37 @@ def gdpr_secure_view(customers: DataFrame, policies: DataFrame, reader: str | Co
     return _masked_view(joined)
 
 
-def gdpr_secure_extract_all(customers: DataFrame, policies: DataFrame) -> DataFrame:
-    """The policy view of every reader at once, with the reader as ``analyst_email``."""
+def gdpr_secure_extract_all(
+    customers: DataFrame,
+    policies: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """The policy view of every reader at once, with the reader as ``analyst_email``.
+
+    The (reader, country) policy is broadcast when it holds at most
+    ``broadcast_rows`` rows.  Otherwise the join is salted: a country key
+    carries (its customers x its readers) output rows, so each customer row
+    gets one of ``ceil(largest key output / rows_per_task)`` salts and the
+    policy rows are repeated per salt.
+    """
     policy = reader_country_policy(policies).withColumnRenamed("reader", "analyst_email")
-    policy = checked_broadcast(policy)
-    joined = customers.withColumn("country_key", norm_upper("country")).join(
-        policy, "country_key", "inner"
-    )
+    keyed = customers.withColumn("country_key", norm_upper("country"))
+    if is_small(policy, broadcast_rows):
+        joined = keyed.join(F.broadcast(policy), "country_key", "inner")
+    else:
+        per_country = keyed.groupBy("country_key").agg(F.count(F.lit(1)).alias("n"))
+        readers = policy.groupBy("country_key").agg(F.count(F.lit(1)).alias("r"))
+        largest = per_country.join(readers, "country_key").agg(F.max(F.col("n") * F.col("r"))).collect()[0][0]
+        salts = max(1, min(MAX_SALTS, -(-int(largest or 0) // rows_per_task)))
+        joined = salted_join(keyed, policy, ["country_key"], salts, ["id", "creation_date", "customer_email"])
     return _masked_view(joined, extra=["analyst_email"])
 
 
+# Upper bound on salts for one join (copies of the small side per key).
+MAX_SALTS = 4096
+
+
 def write_reader_extracts(customers: DataFrame, policies: DataFrame, out: str) -> None:
     """Write :func:`gdpr_secure_extract_all` partitioned by reader, one folder per reader.
 
@@ -144,7 +165,7 @@ def write_reader_extracts(customers: DataFrame, policies: DataFrame, out: str) -
     )
     counts = counts.checkpoint(eager=True)
     rows = counts.agg(F.sum("rows")).collect()[0][0] or 0
-    split = max(1, -(-int(rows) // DEFAULT_ROWS_PER_TASK))
+    split = max(-(-int(rows) // DEFAULT_ROWS_PER_TASK), customers.sparkSession.sparkContext.defaultParallelism)
     view = gdpr_secure_extract_all(customers.repartition(split), policies)
     sized_write(view, "analyst_email", out, counts=counts, hash_columns=["id", "creation_date", "customer_email"])
 

@@ -105,3 +105,16 @@ def test_policy_update_is_seen_at_next_read(spark):
     rows = security.gdpr_secure_view(customers(spark), updated, "a@x.com").collect()
     assert sorted(r.id for r in rows) == [2, 5, 5]
     assert {r.analyst_email: r.country_filter for r in updated.collect()} == {"a@x.com": "USA", "b@x.com": "FR"}
+
+
+def test_salted_extract_equals_broadcast_extract(spark, sf001):
+    from collections import Counter
+
+    from custos.sources.tables import read_table
+
+    customers = read_table(spark, sf001, "customers")
+    policies = read_table(spark, sf001, "analyst_permissions")
+    wide = security.gdpr_secure_extract_all(customers, policies)
+    salted = security.gdpr_secure_extract_all(customers, policies, broadcast_rows=1, rows_per_task=1000)
+    assert "_salt" not in salted.columns
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, wide.collect()))
