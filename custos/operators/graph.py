@@ -123,6 +123,41 @@ def _closure_by_bfs(e: DataFrame, first: DataFrame) -> DataFrame:
     return _union(pieces).select("src", "dst", F.col("depth").cast("int").alias("depth"))
 
 
+def reachable_from(edges: DataFrame, sources: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, depth): every node reachable from any start node, with the fewest edges.
+
+    Multi-source breadth-first search over nodes: the frontier holds nodes
+    first reached in the previous round, so the work is proportional to the
+    reached nodes and their edges, however many start nodes there are.  Start
+    nodes appear only when a path leads back to them (depth of the shortest
+    cycle through a start node counts from the nearest start).
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = _edges(edges, src, dst)
+    step = checked_broadcast(e.select(F.col("src").alias("via"), F.col("dst").alias("node")))
+    start = sources.select(F.col(sources.columns[0]).alias("via")).distinct()
+    frontier = _cut(start.join(step, "via").select("node").distinct().withColumn("depth", F.lit(1)))
+    pieces = [frontier]
+    depth = 1
+    while depth < MAX_ROUNDS:
+        depth += 1
+        known = _union(pieces).select("node")
+        found = (
+            frontier.select(F.col("node").alias("via"))
+            .join(step, "via")
+            .select("node")
+            .join(known, "node", "left_anti")
+            .distinct()
+            .withColumn("depth", F.lit(depth))
+        )
+        found = _cut(found)
+        if found.limit(1).count() == 0:
+            break
+        pieces.append(found)
+        frontier = found
+    return _union(pieces).select("node", F.col("depth").cast("int").alias("depth"))
+
+
 def _union(pieces: list[DataFrame]) -> DataFrame:
     out = pieces[0]
     for p in pieces[1:]:

@@ -4,7 +4,7 @@ Every table write records its target, its source tables and, per output
 column, the source columns it was computed from (see
 :class:`custos.sources.writes.LineageLog`).  Table and column graphs, their
 closures, cycles, staleness and PII propagation are computed from that log
-with joins and breadth-first closure; nothing walks the graph on the driver.
+with joins and iterative closure; nothing walks the graph on the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
 from custos.operators.entitlements import current_owners
-from custos.operators.graph import cyclic_components, transitive_closure
+from custos.operators.graph import cyclic_components, reachable_from, transitive_closure
 
 DEFAULT_PII_COLUMNS = ("email", "first_name", "last_name", "address")
 
@@ -96,17 +96,21 @@ def impact_report(write_log: DataFrame, owners: DataFrame, table: str) -> DataFr
     """Everything downstream of ``table``, with fewest hops and the current owner of each."""
     spark = write_log.sparkSession
     start = spark.createDataFrame([(table.strip().lower(),)], "src string")
-    reach = transitive_closure(table_edges(write_log), sources=start)
+    reach = reachable_from(table_edges(write_log), start)
     owner = current_owners(owners).where(F.col("object_type") == "TABLE").select(
         F.col("object_name").alias("downstream_table"), "owner"
     )
-    return reach.select(F.col("dst").alias("downstream_table"), "depth").join(
+    return reach.select(F.col("node").alias("downstream_table"), "depth").join(
         owner, "downstream_table", "left"
     )
 
 
 def pii_propagation(write_log: DataFrame, pii_columns=DEFAULT_PII_COLUMNS) -> DataFrame:
-    """Columns derived, directly or not, from a personal-data column, with fewest hops."""
+    """Columns derived, directly or not, from a personal-data column, with fewest hops.
+
+    A multi-source breadth-first search from every seed column at once; the
+    seeds themselves are never reported.
+    """
     edges = column_lineage(write_log).select(
         F.struct(F.col("source_table").alias("t"), F.col("source_column").alias("c")).alias("src"),
         F.struct(F.col("target_table").alias("t"), F.col("target_column").alias("c")).alias("dst"),
@@ -114,17 +118,11 @@ def pii_propagation(write_log: DataFrame, pii_columns=DEFAULT_PII_COLUMNS) -> Da
     wanted = [c.lower() for c in pii_columns]
     nodes = edges.select(F.col("src").alias("n")).unionByName(edges.select(F.col("dst").alias("n")))
     seeds = nodes.where(F.lower(F.col("n.c")).isin(wanted)).distinct()
-    reach = transitive_closure(edges, sources=seeds)
-    seed_keys = seeds.select(F.col("n").alias("dst"))
-    return (
-        reach.join(seed_keys, "dst", "left_anti")
-        .groupBy("dst")
-        .agg(F.min("depth").alias("depth"))
-        .select(
-            F.col("dst.t").alias("table_name"),
-            F.col("dst.c").alias("column_name"),
-            F.col("depth").cast("int").alias("depth"),
-        )
+    reach = reachable_from(edges, seeds)
+    return reach.join(seeds.select(F.col("n").alias("node")), "node", "left_anti").select(
+        F.col("node.t").alias("table_name"),
+        F.col("node.c").alias("column_name"),
+        "depth",
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custos.functions.text import mask_sha1, norm_lower, norm_upper
-from custos.operators.graph import transitive_closure
+from custos.operators.graph import reachable_from
 from custos.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast, is_small, salted_join
 from custos.sources.layout import DEFAULT_ROWS_PER_TASK, sized_write
 
@@ -194,8 +194,9 @@ def reader_groups(memberships: DataFrame, reader: str | Column) -> DataFrame:
     """Every group the reader belongs to, directly or through nested groups (``group_key``)."""
     spark = memberships.sparkSession
     start = spark.range(1).select(norm_lower(_reader(reader)).alias("src"))
-    closure = transitive_closure(normalized_memberships(memberships), sources=start)
-    return closure.select(F.col("dst").alias("group_key")).distinct()
+    return reachable_from(normalized_memberships(memberships), start).select(
+        F.col("node").alias("group_key")
+    )
 
 
 def membership_flags(customers: DataFrame, memberships: DataFrame, reader: str | Column) -> DataFrame:

@@ -94,11 +94,46 @@ def lineage_impact_report(spark: SparkSession, base: str, table: str | None = No
     )
 
 
+LINEAGE_IMPACT_REPORT_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM ({_EDGES_SQL})),
+t AS (SELECT src FROM (SELECT src, count(*) AS n FROM e GROUP BY 1) ORDER BY n DESC, src LIMIT 1),
+r(node, depth) AS (
+  SELECT e.dst, 1 FROM e JOIN t ON e.src = t.src
+  UNION
+  SELECT e.dst, r.depth + 1 FROM r JOIN e ON e.src = r.node WHERE r.depth < (SELECT count(*) FROM e)),
+o AS (SELECT object_name, owner FROM (
+  SELECT lower(trim(object_name)) AS object_name, lower(trim(owner)) AS owner,
+         row_number() OVER (PARTITION BY upper(trim(object_type)), lower(trim(object_name))
+                            ORDER BY changed_at DESC, change_id DESC) AS rn
+  FROM owners WHERE upper(trim(object_type)) = 'TABLE') WHERE rn = 1)
+SELECT r.node AS downstream_table, min(r.depth)::INTEGER AS depth, any_value(o.owner) AS owner
+FROM r LEFT JOIN o ON o.object_name = r.node GROUP BY r.node
+"""
+
+
 def pii_column_propagation(spark: SparkSession, base: str) -> DataFrame:
     """Columns derived from personal-data columns, with the fewest hops."""
     return lineage.pii_propagation(read_table(spark, base, "write_log"))
 
 
+PII_COLUMN_PROPAGATION_SQL = f"""
+WITH RECURSIVE e AS ({COLUMN_LINEAGE_SQL}),
+seeds AS (SELECT source_table AS t, source_column AS c FROM e
+          WHERE lower(source_column) IN ('email', 'first_name', 'last_name', 'address')
+          UNION
+          SELECT target_table, target_column FROM e
+          WHERE lower(target_column) IN ('email', 'first_name', 'last_name', 'address')),
+r(t, c, depth) AS (
+  SELECT e.target_table, e.target_column, 1 FROM e JOIN seeds s ON e.source_table = s.t AND e.source_column = s.c
+  UNION
+  SELECT e.target_table, e.target_column, r.depth + 1 FROM r JOIN e ON e.source_table = r.t AND e.source_column = r.c
+  WHERE r.depth < (SELECT count(*) FROM e))
+SELECT t AS table_name, c AS column_name, min(depth)::INTEGER AS depth FROM r
+WHERE NOT EXISTS (SELECT 1 FROM seeds s WHERE s.t = r.t AND s.c = r.c)
+GROUP BY 1, 2
+"""
+
+
 def latest_column_mapping(spark: SparkSession, base: str) -> DataFrame:
     """Column mapping of each table's most recent write."""
     return lineage.latest_column_mapping(read_table(spark, base, "write_log"))

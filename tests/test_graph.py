@@ -58,3 +58,19 @@ def test_long_chain_with_back_edge_and_branches(spark):
     got = {(r.src, r.dst): r.depth for r in transitive_closure(df).collect()}
     assert got == brute_closure(edges)
     assert got[("c5", "c5")] == 19 and got[("c0", "c23")] == 8
+
+
+def test_multi_source_reachability_matches_brute_force(spark):
+    from custos.operators.graph import reachable_from
+
+    rng = random.Random(5)
+    edges = [(f"n{rng.randrange(15)}", f"n{rng.randrange(15)}") for _ in range(25)]
+    starts = ["n1", "n2", "n3"]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.depth for r in reachable_from(df, spark.createDataFrame([(s,) for s in starts], "src string")).collect()}
+    closure = brute_closure(edges)
+    want = {}
+    for (a, b), d in closure.items():
+        if a in starts:
+            want[b] = min(d, want.get(b, d))
+    assert got == want
