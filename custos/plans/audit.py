@@ -185,11 +185,26 @@ def audit_local_time(spark: SparkSession, base: str, zone: str = "Europe/Paris")
     return audit.local_time(_bronze(spark, base), zone)
 
 
+AUDIT_LOCAL_TIME_SQL = """
+SELECT requestId,
+       (make_timestamp("timestamp" * 1000)::TIMESTAMPTZ AT TIME ZONE 'Europe/Paris') AS local_time,
+       CAST(make_timestamp("timestamp" * 1000)::TIMESTAMPTZ AT TIME ZONE 'Europe/Paris' AS DATE) AS local_date
+FROM audit_events
+"""
+
+
 def audit_prune_params(spark: SparkSession, base: str) -> DataFrame:
     """Request parameters without NULL or empty values."""
     return audit.prune_params(_bronze(spark, base))
 
 
+AUDIT_PRUNE_PARAMS_SQL = """
+SELECT requestId,
+       map_from_entries(list_filter(map_entries(requestParams), lambda e: e.value IS NOT NULL AND e.value <> '')) AS params
+FROM audit_events
+"""
+
+
 def audit_dedup(spark: SparkSession, base: str) -> DataFrame:
     """One record per requestId (smallest source_file wins)."""
     return audit.dedup_by_request(_bronze(spark, base))
@@ -226,6 +241,21 @@ def audit_parse_permission_changes(spark: SparkSession, base: str) -> DataFrame:
     return audit.parse_permission_changes(_bronze(spark, base))
 
 
+AUDIT_PARSE_PERMISSION_CHANGES_SQL = """
+WITH r AS (
+  SELECT requestId, requestParams['securable_full_name'] AS securable,
+         from_json(requestParams['changes'],
+                   '[{"principal":"VARCHAR","add":["VARCHAR"],"remove":["VARCHAR"]}]') AS changes
+  FROM audit_events
+  WHERE actionName = 'updatePermissions' AND requestParams['changes'] IS NOT NULL
+    AND json_valid(requestParams['changes']) AND json_type(requestParams['changes']) = 'ARRAY'),
+c AS (SELECT requestId, securable, unnest(changes) AS c FROM r)
+SELECT requestId, securable, c.principal AS principal, 'add' AS change, unnest(c.add) AS privilege FROM c
+UNION ALL
+SELECT requestId, securable, c.principal, 'remove', unnest(c.remove) FROM c
+"""
+
+
 def audit_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Quarantine records lacking report fields; valid records go on to silver.
 
@@ -287,6 +317,15 @@ def audit_top_tables_approx(spark: SparkSession, base: str) -> DataFrame:
     return audit_analytics.top_tables(_bronze(spark, base), 20)
 
 
+AUDIT_TOP_TABLES_APPROX_SQL = """
+SELECT lower(trim(requestParams['table_full_name'])) AS table_name, count(*) AS requests
+FROM audit_events
+WHERE serviceName = 'dataCatalog' AND actionName = 'generateTemporaryTableCredential'
+  AND requestParams['table_full_name'] IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 20
+"""
+
+
 def audit_activity_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Per workspace: user-days and approximate p50/p90/p99 of daily actions per user."""
     return audit_analytics.activity_percentiles(_bronze(spark, base))

@@ -260,6 +260,16 @@ def principal_namespace(spark: SparkSession, base: str, prefix: str = "demos_")
     return emails.select("analyst_email", namespace_expr("analyst_email", prefix).alias("catalog_name"))
 
 
+PRINCIPAL_NAMESPACE_SQL = """
+SELECT DISTINCT analyst_email,
+       'demos_' || regexp_replace(
+         CASE WHEN regexp_extract(analyst_email, '(?s)^(.+)@[^@]*$', 1) <> ''
+              THEN regexp_extract(analyst_email, '(?s)^(.+)@[^@]*$', 1) ELSE analyst_email END,
+         '[^\\p{L}\\p{Nd}_]+', '_', 'g') AS catalog_name
+FROM analyst_permissions
+"""
+
+
 def directory_principals(spark: SparkSession, base: str, domain: str = "corp.example.com") -> DataFrame:
     """User principals of one mail domain, lower-cased."""
     return generate.domain_users(read_table(spark, base, "memberships"), domain)
