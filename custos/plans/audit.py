@@ -352,3 +352,32 @@ def audit_schema_evolution(spark: SparkSession, base: str, store: str | None = N
     merged = schema_store.merge(schema_store.load(spark, store), bronze.schema)
     schema_store.save(spark, store, merged)
     return audit.first_populated(bronze, merged)
+
+
+# Bronze columns and their Spark type names, in table order.
+_BRONZE_TYPES = [
+    ("requestId", "string"),
+    ("timestamp", "bigint"),
+    ("workspaceId", "bigint"),
+    ("version", "string"),
+    ("serviceName", "string"),
+    ("actionName", "string"),
+    ("userIdentity", "struct<email:string>"),
+    ("requestParams", "map<string,string>"),
+    ("response", "struct<statusCode:bigint,errorMessage:string,result:string>"),
+    ("sessionId", "string"),
+    ("sourceIPAddress", "string"),
+    ("userAgent", "string"),
+    ("auditLevel", "string"),
+    ("accountId", "string"),
+    ("sourceRegion", "string"),
+    ("source_file", "string"),
+]
+
+AUDIT_SCHEMA_EVOLUTION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, '{kind}' AS data_type,
+       min(CAST(regexp_extract(source_file, 'date=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE))
+         FILTER (WHERE "{name}" IS NOT NULL) AS first_seen_date
+FROM audit_events"""
+    for name, kind in _BRONZE_TYPES
+)
