@@ -13,9 +13,10 @@ The privilege model:
   needs USAGE on its catalog.  Nothing is allowed by default.
 
 Scale: every step is a join or aggregation on principal/object keys.  The
-group closure is computed once; grants held by a very popular group fan out to
-all its members, which is the size of the answer itself, and adaptive skew
-splitting spreads that join.
+full effective-privilege table fans grants of a popular group out to all its
+members, which is the size of that answer itself; access decisions avoid it
+by expanding each request only by the requester's own groups (:func:`holds`),
+and reports narrow the holdings before the fan-out (:func:`table_readers`).
 """
 
 from __future__ import annotations

@@ -15,8 +15,9 @@ policy changes show at the next evaluation because nothing is cached.
 
 Scale: the customer table is the large side.  The reader's policy collapses to
 one row per country before the join, and it is broadcast only after its size
-is measured; across all readers the join runs as a shuffle join with adaptive
-skew splitting, since a country can hold a third of the customers.
+is measured.  Across all readers the (reader, country) policy is broadcast
+when small and otherwise joined with salting, since the join key (country)
+has a handful of values and each can hold a third of the customers.
 """
 
 from __future__ import annotations
