@@ -118,3 +118,40 @@ def test_salted_extract_equals_broadcast_extract(spark, sf001):
     salted = security.gdpr_secure_extract_all(customers, policies, broadcast_rows=1, rows_per_task=1000)
     assert "_salt" not in salted.columns
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, wide.collect()))
+
+
+def test_customer_validation_rules_match_python(spark):
+    import datetime as dt
+    import re
+
+    from custos.operators.customers import validation_reasons
+
+    # Made-up landed rows for the test, several deliberately malformed.
+    dates = ["01-31-2026 23:59:59", "02-30-2026 10:00:00", "13-01-2026 10:00:00", "12-31-2026 24:00:00",
+             "1-01-2026 10:00:00", "01-01-2026 10:00:00 ", "2026-04-11T23:59:26", "00-00-0000 00:00:00",
+             "02-29-2028 00:00:00", None]
+    rows = [(i, d, "fr" if i % 3 else " usa ", [0.0, 1.0, 2.0, None][i % 4], [0.0, 10.0, 4.5, 11.0, None][i % 5])
+            for i, d in enumerate(dates)]
+    df = spark.createDataFrame(rows, "id bigint, creation_date string, country string, gender double, age_group double")
+    got = {r.id: r.reasons for r in validation_reasons(df).collect()}
+
+    def ok_date(text):
+        if text is None or not re.fullmatch(r"\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}", text):
+            return False
+        try:
+            dt.datetime.strptime(text, "%m-%d-%Y %H:%M:%S")
+            return True
+        except ValueError:
+            return False
+
+    for i, d, country, gender, age in rows:
+        want = []
+        if age is not None and (age != int(age) or not 0 <= age <= 10):
+            want.append("age_group")
+        if country is None or country.strip().upper() not in ("FR", "USA", "SPAIN"):
+            want.append("country")
+        if not ok_date(d):
+            want.append("creation_date")
+        if gender is not None and gender not in (0.0, 1.0):
+            want.append("gender")
+        assert got[i] == want, (d, got[i], want)
