@@ -235,11 +235,12 @@ def dedup_by_request(bronze: DataFrame) -> DataFrame:
 PERMISSION_CHANGE_SCHEMA = "array<struct<principal:string,add:array<string>,remove:array<string>>>"
 
 
-def parse_permission_changes(bronze: DataFrame) -> DataFrame:
+def parse_permission_changes(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per principal and privilege added or removed by ``updatePermissions`` requests.
 
     ``requestParams['changes']`` is JSON text; text that does not parse as an
-    array of change objects yields no rows.
+    array of change objects yields no rows.  ``keep`` names extra record
+    columns to carry along (for example ``timestamp``).
     """
     changes = F.from_json(F.col("requestParams")["changes"], PERMISSION_CHANGE_SCHEMA)
     base = bronze.where(
@@ -249,14 +250,15 @@ def parse_permission_changes(bronze: DataFrame) -> DataFrame:
         "requestId",
         F.col("requestParams")["securable_full_name"].alias("securable"),
         F.explode(changes).alias("c"),
+        *keep,
     )
     added = base.select(
         "requestId", "securable", F.col("c.principal").alias("principal"),
-        F.lit("add").alias("change"), F.explode("c.add").alias("privilege"),
+        F.lit("add").alias("change"), F.explode("c.add").alias("privilege"), *keep,
     )
     removed = base.select(
         "requestId", "securable", F.col("c.principal").alias("principal"),
-        F.lit("remove").alias("change"), F.explode("c.remove").alias("privilege"),
+        F.lit("remove").alias("change"), F.explode("c.remove").alias("privilege"), *keep,
     )
     return added.unionByName(removed)
 

@@ -95,6 +95,50 @@ def show_grants(grants: DataFrame, objects: list[tuple[str, str]]) -> DataFrame:
     ).select(*GRANT_COLUMNS)
 
 
+def grant_state(grants: DataFrame, audit: DataFrame) -> DataFrame:
+    """Held grants after replaying GRANT statements and audited permission changes in time order.
+
+    Every GRANT statement is an 'add' event at ``granted_at``; every privilege
+    added or removed by an ``updatePermissions`` audit record is an event at
+    the record's time, on its securable.  Events are keyed by (principal,
+    privilege, object name), all trimmed and case-normalised; the latest event
+    of a key decides (a removal wins a tie), and the key is held when that
+    event is an add.  The object type comes from the latest GRANT of the key
+    (NULL when only audited changes mention it).  One aggregation per key.
+    """
+    from custos.operators.audit import parse_permission_changes
+
+    granted = normalized_grants(grants, keep=("granted_at",)).select(
+        "principal",
+        "privilege",
+        "object_name",
+        "object_type",
+        F.col("granted_at").alias("at"),
+        F.lit(1).alias("adds"),
+    )
+    changes = parse_permission_changes(audit, keep=("timestamp",)).select(
+        norm_lower("principal").alias("principal"),
+        norm_upper("privilege").alias("privilege"),
+        norm_lower("securable").alias("object_name"),
+        F.lit(None).cast("string").alias("object_type"),
+        F.timestamp_millis("timestamp").alias("at"),
+        F.when(F.col("change") == "add", 1).otherwise(0).alias("adds"),
+    )
+    events = granted.unionByName(changes).where(
+        F.col("principal").isNotNull() & F.col("privilege").isNotNull() & F.col("object_name").isNotNull()
+    )
+    # A removal sorts after an add at the same instant, so it wins the tie.
+    decider = F.struct(F.col("at"), (1 - F.col("adds")).alias("removal"))
+    state = events.groupBy("principal", "privilege", "object_name").agg(
+        F.max_by("adds", decider).alias("held"),
+        F.max(decider).getField("at").alias("since"),
+        F.max_by("object_type", F.when(F.col("object_type").isNotNull(), F.col("at"))).alias("object_type"),
+    )
+    return state.where(F.col("held") == 1).select(
+        "principal", "privilege", "object_type", "object_name", "since"
+    )
+
+
 def current_owners(owners: DataFrame) -> DataFrame:
     """Current owner per object: latest changed_at, ties by larger change_id."""
     order = F.struct("changed_at", "change_id")

@@ -38,3 +38,42 @@ def test_show_grants_columns_and_rows(spark, sf001):
     assert out.columns == GRANT_COLUMNS
     want = {tuple(r) for r in held.where(f"object_type = 'TABLE' AND object_name = '{one.object_name}'").collect()}
     assert {tuple(r) for r in out.collect()} == want
+
+
+def test_grant_state_replays_events_in_time_order(spark):
+    import datetime as dt
+    import json
+
+    from custos.operators.entitlements import grant_state
+
+    grants = spark.createDataFrame(
+        [
+            (1, "A@x.com", "SELECT, MODIFY", "table", "c.s.t", dt.datetime(2026, 3, 1)),
+            (2, "b@x.com", "SELECT", "TABLE", "c.s.u", dt.datetime(2026, 3, 1)),
+            (3, "d@x.com", "SELECT", "TABLE", "c.s.w", dt.datetime(2026, 3, 5)),
+        ],
+        "grant_id bigint, principal string, privileges string, object_type string, object_name string, granted_at timestamp",
+    )
+
+    def change(rid, when, principal, add=(), remove=(), securable="c.s.t"):
+        # Made-up permission-change audit records for the test.
+        text = json.dumps([{"principal": principal, "add": list(add), "remove": list(remove)}])
+        ms = int(when.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return (rid, ms, "updatePermissions", {"changes": text, "securable_full_name": securable})
+
+    audit = spark.createDataFrame(
+        [
+            change("r1", dt.datetime(2026, 3, 2), "a@x.com", remove=["MODIFY"]),
+            change("r2", dt.datetime(2026, 3, 3), "b@x.com", remove=["SELECT"], securable="C.S.U"),
+            change("r3", dt.datetime(2026, 3, 4), "b@x.com", add=["SELECT"], securable="c.s.u"),
+            change("r4", dt.datetime(2026, 3, 5), "d@x.com", remove=["SELECT"], securable="c.s.w"),
+            change("r5", dt.datetime(2026, 3, 6), "e@x.com", add=["SELECT"], securable="c.s.v"),
+        ],
+        "requestId string, timestamp bigint, actionName string, requestParams map<string,string>",
+    )
+    got = {(r.principal, r.privilege, r.object_name): r.object_type for r in grant_state(grants, audit).collect()}
+    assert got == {
+        ("a@x.com", "SELECT", "c.s.t"): "TABLE",
+        ("b@x.com", "SELECT", "c.s.u"): "TABLE",
+        ("e@x.com", "SELECT", "c.s.v"): None,
+    }
