@@ -339,3 +339,16 @@ def policy_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
     )
     cols = ["analyst_email", "country_filter", "gdpr_filter", "valid_from", "valid_to", "change_id"]
     return initial.select(*cols).unionByName(changed.select(*cols))
+
+
+def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows gained and lost between two versions of the all-readers extract.
+
+    Multiset differences in both directions (``exceptAll``): a row present
+    twice before and once after is reported once as removed.  Output:
+    ``change`` ('added' or 'removed') and the extract columns.
+    """
+    cols = after.columns
+    added = after.select(*cols).exceptAll(before.select(*cols)).withColumn("change", F.lit("added"))
+    removed = before.select(*cols).exceptAll(after.select(*cols)).withColumn("change", F.lit("removed"))
+    return added.unionByName(removed).select("change", *cols)

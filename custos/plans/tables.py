@@ -318,3 +318,43 @@ SELECT analyst_email, country_filter, gdpr_filter, valid_from,
        lead(valid_from) OVER (PARTITION BY analyst_email ORDER BY valid_from, change_id) AS valid_to, change_id
 FROM c
 """
+
+
+def policy_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Rows each reader gains or loses in the policy view when the change log is applied.
+
+    The all-readers extract under the starting policy table is compared with
+    the extract under the policy table after the latest change per analyst
+    has been upserted (as in :func:`policy_upsert_changes`).
+    """
+    from custos.operators import security
+
+    customers = read_table(spark, base, "customers")
+    policies = read_table(spark, base, "analyst_permissions")
+    source = _changes_latest(read_table(spark, base, "policy_changes"))
+    changed = merge_upsert(policies, source, "analyst_email", key_fn=norm_lower, check_unique=False)
+    before = security.gdpr_secure_extract_all(customers, policies)
+    after = security.gdpr_secure_extract_all(customers, changed)
+    return security.extract_changes(before, after)
+
+
+_EXTRACT_SQL = """
+SELECT p.reader AS analyst_email, c.id, c.creation_date, c.country, c.gender, c.age_group,
+  CASE WHEN p.masked THEN sha1(c.customer_firstname) ELSE c.customer_firstname END AS customer_firstname,
+  CASE WHEN p.masked THEN sha1(c.customer_lastname) ELSE c.customer_lastname END AS customer_lastname,
+  CASE WHEN p.masked THEN sha1(c.customer_email) ELSE c.customer_email END AS customer_email
+FROM customers c JOIN (
+  SELECT lower(trim(analyst_email)) AS reader, upper(trim(country_filter)) AS country_key,
+         bool_or(coalesce(gdpr_filter <> 0, true)) AS masked
+  FROM {policies} WHERE country_filter IS NOT NULL GROUP BY 1, 2) p
+ON upper(trim(c.country)) = p.country_key
+"""
+
+POLICY_CHANGE_IMPACT_SQL = f"""
+WITH changed AS ({POLICY_UPSERT_CHANGES_SQL}),
+b AS ({_EXTRACT_SQL.format(policies="analyst_permissions")}),
+a AS ({_EXTRACT_SQL.format(policies="changed")})
+SELECT 'added' AS change, * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)
+UNION ALL
+SELECT 'removed' AS change, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)
+"""
