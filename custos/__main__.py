@@ -2,7 +2,8 @@
 
 JOB is the name of a job in :mod:`custos.plans` (for example
 ``gdpr_secure_view`` or ``audit_action_counts``).  Without ``--out`` the first
-rows are printed; with it the result is written there as Parquet.
+rows are printed; with it the result is written there as Parquet (the folder
+must not exist yet).
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = available[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

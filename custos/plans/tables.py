@@ -143,12 +143,16 @@ SELECT id, creation_date, customer_firstname, customer_lastname, upper(trim(coun
 """
 
 
-def customers_json_export(spark: SparkSession, base: str, folder: str | None = None,
+def customers_json_export(spark: SparkSession, base: str, root: str | None = None,
                           files_count: int = 3) -> DataFrame:
-    """Replace a folder with the customers table as ``files_count`` JSON-lines files; read it back."""
-    folder = folder or work_dir(spark, "customers_json")
+    """Publish the customers table as a new export of ``files_count`` JSON-lines files; read it back.
+
+    The export replaces the previous one under ``root`` by publishing a fresh
+    folder (nothing is deleted, see :func:`custos.sources.files.publish_json_export`).
+    """
+    root = root or work_dir(spark, "customers_json")
     customers = read_table(spark, base, "customers")
-    files.export_json(customers, folder, files_count)
+    folder = files.publish_json_export(customers, root, files_count)
     return spark.read.schema(customers.schema).json(folder)
 
 
@@ -333,8 +337,9 @@ def policy_change_impact(spark: SparkSession, base: str) -> DataFrame:
     policies = read_table(spark, base, "analyst_permissions")
     source = _changes_latest(read_table(spark, base, "policy_changes"))
     changed = merge_upsert(policies, source, "analyst_email", key_fn=norm_lower, check_unique=False)
-    before = security.gdpr_secure_extract_all(customers, policies)
-    after = security.gdpr_secure_extract_all(customers, changed)
+    # Each extract feeds both directions of the difference: cut it once.
+    before = security.gdpr_secure_extract_all(customers, policies).checkpoint(eager=True)
+    after = security.gdpr_secure_extract_all(customers, changed).checkpoint(eager=True)
     return security.extract_changes(before, after)
 
 

@@ -111,5 +111,5 @@ def materialize(df, name: str = "cut"):
     lost executor only recomputes from the written files.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -143,9 +143,39 @@ def load_new_json_files(
 
 
 def export_json(df: DataFrame, folder: str, files: int = 3) -> None:
-    """Replace ``folder`` with exactly ``files`` JSON-lines files holding every row once.
+    """Write ``df`` to the new folder ``folder`` as exactly ``files`` JSON-lines files.
 
     Rows are dealt round-robin to ``files`` partitions, one file each (a
-    partition only stays empty when there are fewer rows than files).
+    partition only stays empty when there are fewer rows than files).  The
+    folder must not exist: an export never deletes anything.
     """
-    df.repartition(files).write.mode("overwrite").option("maxRecordsPerFile", 0).json(folder)
+    df.repartition(files).write.mode("errorifexists").option("maxRecordsPerFile", 0).json(folder)
+
+
+def publish_json_export(df: DataFrame, root: str, files: int = 3) -> str:
+    """Replace the current export under ``root`` with a new one; return its folder.
+
+    Each export goes to a fresh folder and is then logged as the current
+    version (see :mod:`custos.sources.versioned`), so a consumer that follows
+    the log switches from the old export to the complete new one at once; the
+    previous export is left in place for a retention job to remove.
+    """
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/export-{uuid.uuid4().hex[:12]}"
+    export_json(df, folder, files)
+    entry = spark.createDataFrame([(folder, files)], "path string, files int").withColumn(
+        "written_at", F.current_timestamp()
+    )
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_log")
+    return folder
+
+
+def current_json_export(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest published export under ``root``."""
+    try:
+        rows = spark.read.parquet(f"{root.rstrip('/')}/_log").orderBy(F.col("written_at").desc()).limit(1).collect()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return rows[0]["path"] if rows else None

@@ -2,7 +2,7 @@
 
 A versioned table is a folder of complete versions plus a version log::
 
-    <root>/v=<n>/...      a complete copy of the table (a rewrite) or the
+    <root>/v=<n>-<id>/... a complete copy of the table (a rewrite) or the
                           rows added by one append
     <root>/_log/          Parquet rows (version, path, kind, written_at)
 
@@ -15,6 +15,8 @@ unlogged folder behind.  A single writer per table is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,10 @@ def _publish(df: DataFrame, root: str, kind: str, partition_by, max_records_per_
     spark = df.sparkSession
     cur = current_version(spark, root)
     version = 0 if cur is None else cur[0] + 1
-    path = f"{root.rstrip('/')}/v={version}"
-    writer = df.write.mode("overwrite")
+    # A fresh folder per attempt: a failed attempt leaves an unlogged folder
+    # behind instead of being overwritten by the retry.
+    path = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:

@@ -7,9 +7,10 @@ happen and files cover a whole delivery day, so the default delay is 96
 hours: the newest event already seen can be a day ahead of a file's oldest
 delivery.
 
-Each micro-batch emits the counts it changed (update mode).  They are written
-to a folder keyed by batch id, replacing that folder if the batch is retried,
-so the sink is idempotent; :func:`read_counts` takes the latest count per key.
+Each micro-batch emits the counts it changed (update mode), appended to a
+versioned table with the batch id; a retried batch appends the same counts
+again, and :func:`read_counts` takes the count of the latest batch per key,
+so the sink is idempotent.
 State and progress live in the checkpoint, so the job can be stopped and
 resumed.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custos.functions.time import epoch_ms_to_timestamp
+from custos.sources import versioned
 
 DEFAULT_DELAY = "96 hours"
 
@@ -50,10 +52,13 @@ def run(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "overwrite"
-        ).parquet(f"{output}/batch_id={batch_id}")
+        versioned.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, tag=str(batch_id))
 
+    if not versioned.exists(spark, output):
+        empty = hourly_counts(spark.createDataFrame([], events.schema), delay).withColumn(
+            "batch_id", F.lit(None).cast("bigint")
+        )
+        versioned.write(empty.limit(0), output)
     query = (
         hourly_counts(events, delay)
         .writeStream.outputMode("update")
@@ -67,7 +72,7 @@ def run(
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """The final count per key: the one from the latest batch that updated it."""
-    updates = spark.read.parquet(output)
+    updates = versioned.read(spark, output)
     return (
         updates.groupBy("workspaceId", "serviceName", "hour_start")
         .agg(F.max_by("records", "batch_id").alias("records"))

@@ -5,10 +5,11 @@ per analyst key (trimmed lower-case email), the change with the latest
 ``changed_at`` (ties: larger ``change_id``) in checkpointed state, so an
 older change arriving later can never win.  Each micro-batch's updated keys
 are upserted into the policy table: every stored row of a key takes the
-change's values, an unknown key is inserted once.  The upsert of batch ``n``
-writes version ``n`` of the table; a retried batch rewrites the same
-version, and the checkpoint makes a restart resume after the last committed
-batch, so changes are neither lost nor applied twice.
+change's values, an unknown key is inserted once.  Each batch publishes a
+new version of the table (:mod:`custos.sources.versioned`).  A retried batch
+applies the same latest changes again, which leaves the table as it was, and
+the checkpoint makes a restart resume after the last committed batch, so
+changes are neither lost nor applied twice.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
 from custos.operators.mutations import merge_upsert
+from custos.sources import versioned
 
 POLICY_COLUMNS = ["analyst_email", "country_filter", "gdpr_filter"]
 
@@ -31,22 +33,11 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     ).select("analyst_email", "w.country_filter", "w.gdpr_filter")
 
 
-def table_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
-
-
 def read_policies(spark: SparkSession, root: str, start: DataFrame) -> DataFrame:
     """The policy table after the latest applied batch (``start`` if none yet)."""
-    try:
-        batches = spark.read.parquet(root).select("batch_id").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            return start.select(*POLICY_COLUMNS)
-        raise
-    if not batches:
+    if not versioned.exists(spark, root):
         return start.select(*POLICY_COLUMNS)
-    last = max(r["batch_id"] for r in batches)
-    return spark.read.parquet(table_path(root, last)).select(*POLICY_COLUMNS)
+    return versioned.read(spark, root).select(*POLICY_COLUMNS)
 
 
 def run(
@@ -65,9 +56,9 @@ def run(
     changes = reader.parquet(source)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _table_before(spark, root, start, batch_id)
+        previous = read_policies(spark, root, start)
         merged = merge_upsert(previous, batch, "analyst_email", key_fn=norm_lower, check_unique=False)
-        merged.write.mode("overwrite").parquet(table_path(root, batch_id))
+        versioned.write(merged, root)
 
     query = (
         latest_changes(changes)
@@ -78,21 +69,3 @@ def run(
         .start()
     )
     query.awaitTermination()
-
-
-def _table_before(spark: SparkSession, root: str, start: DataFrame, batch_id: int) -> DataFrame:
-    """The table version written by the newest batch older than ``batch_id``."""
-    try:
-        ids = [
-            r["batch_id"]
-            for r in spark.read.parquet(root).select("batch_id").distinct().collect()
-            if r["batch_id"] < batch_id
-        ]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
-            ids = []
-        else:
-            raise
-    if not ids:
-        return start.select(*POLICY_COLUMNS)
-    return spark.read.parquet(table_path(root, max(ids))).select(*POLICY_COLUMNS)

@@ -3,36 +3,41 @@
 The schema of an incrementally ingested source is inferred once, stored next
 to the stream's checkpoint as JSON text, and only ever widened: new top-level
 columns are appended, nested struct fields are merged, and a type already
-stored is kept.  The file is written through Spark so it lives on whatever
-shared file system the cluster uses.
+stored is kept.  Each change appends a new entry (nothing is overwritten), and
+the log is written through Spark so it lives on whatever shared file system
+the cluster uses.
 """
 
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+# One JSON line per stored version: a sequence number and the schema as JSON text.
+_LOG_SCHEMA = "seq bigint, schema string"
+
 
 def load(spark: SparkSession, location: str) -> StructType | None:
-    """The stored schema at ``location``, or None when nothing is stored yet."""
+    """The latest stored schema at ``location``, or None when nothing is stored yet."""
     try:
-        rows = spark.read.text(location).collect()
+        rows = spark.read.schema(_LOG_SCHEMA).json(location).orderBy(F.col("seq").desc()).limit(1).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
     if not rows:
         return None
-    return StructType.fromJson(json.loads("".join(r[0] for r in rows)))
+    return StructType.fromJson(json.loads(rows[0]["schema"]))
 
 
 def save(spark: SparkSession, location: str, schema: StructType) -> None:
-    """Replace the stored schema with ``schema`` (one JSON text file)."""
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(location)
+    """Store ``schema`` as the newest entry of the log at ``location`` (earlier entries stay)."""
+    seq = time.time_ns()
+    spark.createDataFrame([(seq, schema.json())], _LOG_SCHEMA).coalesce(1).write.mode("append").json(location)
 
 
 def merge(stored: StructType | None, incoming: StructType) -> StructType:

@@ -46,7 +46,9 @@ def test_compaction_keeps_rows_and_cuts_files(spark, sf0001, scratch):
     out = versioned.read(spark, f"{scratch}/big", schema=events.schema)
     cols = ["requestId", "timestamp", "workspaceId", "source_file"]
     assert sorted(map(tuple, out.select(cols).collect())) == sorted(map(tuple, events.select(cols).collect()))
-    for part in glob.glob(f"{scratch}/big/v=*/workspaceId=*"):
+    parts = glob.glob(f"{scratch}/big/v=*/workspaceId=*")
+    assert parts
+    for part in parts:
         assert len(glob.glob(f"{part}/*.parquet")) == 1
 
 
