@@ -95,6 +95,7 @@ def test_uuids_repeatable_distinct_and_partition_independent(spark, sf0001):
 
 
 def test_generated_policies_are_balanced(spark):
+    # Made-up directory members for the test.
     users = spark.range(20000).select(F.concat(F.lit("u"), F.col("id").cast("string"), F.lit("@x.com")).alias("member"))
     pol = generate.generate_policies(users, seed=42)
     counts = Counter(r.country_filter for r in pol.collect())

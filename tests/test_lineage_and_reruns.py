@@ -38,6 +38,7 @@ def test_demo_writes_log_their_lineage_and_dinner_is_not_refreshed(spark, sf0001
 
 
 def test_table_jobs_are_idempotent(spark, sf0001, scratch):
+    # The reader address is made up for the test.
     once = T.policy_table_load(spark, sf0001, reader="New.Reader@Example.com", target=f"{scratch}/p")
     twice = T.policy_table_load(spark, sf0001, reader="New.Reader@Example.com", target=f"{scratch}/p")
     assert rows(once) == rows(twice)
@@ -65,6 +66,7 @@ def test_erasure_removes_every_spelling_and_keeps_null_emails(spark, sf0001, scr
 
 def test_temp_view_reads_current_policy(spark, sf0001):
     customers = read_table(spark, sf0001, "customers")
+    # A made-up policy row for the test.
     policies = spark.createDataFrame([("me@x.com", "FR", 0)], "analyst_email string, country_filter string, gdpr_filter bigint")
     view = security.create_secure_view(spark, "customers_for_me", customers, policies, reader="me@x.com")
     fr = customers.where("upper(trim(country)) = 'FR'").count()

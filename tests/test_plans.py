@@ -46,6 +46,7 @@ def test_grant_state_replays_events_in_time_order(spark):
 
     from custos.operators.entitlements import grant_state
 
+    # Made-up GRANT statements for the test.
     grants = spark.createDataFrame(
         [
             (1, "A@x.com", "SELECT, MODIFY", "table", "c.s.t", dt.datetime(2026, 3, 1)),

@@ -32,6 +32,7 @@ def customers(spark):
 
 
 def view(spark, policy_rows, reader):
+    # Policy rows and readers passed in by the tests are made up.
     policies = spark.createDataFrame(policy_rows, POLICY)
     out = security.gdpr_secure_view(customers(spark), policies, reader)
     return sorted(out.collect(), key=lambda r: (r.id, r.customer_firstname))
