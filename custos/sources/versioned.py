@@ -49,12 +49,14 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
 
 
 def current_paths(spark: SparkSession, root: str) -> list[str]:
-    """Folders that make up the table: the latest full version and later appends."""
+    """Folders that make up the table: the latest full version and later appends.
+
+    A table that was only ever appended to consists of all its appends.
+    """
     rows = _entries(spark, root)
     fulls = [i for i, r in enumerate(rows) if r["kind"] == "full"]
-    if not fulls:
-        return []
-    return [r["path"] for r in rows[fulls[-1]:]]
+    first = fulls[-1] if fulls else 0
+    return [r["path"] for r in rows[first:]]
 
 
 def exists(spark: SparkSession, root: str) -> bool:

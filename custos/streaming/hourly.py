@@ -54,11 +54,6 @@ def run(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         versioned.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), output, tag=str(batch_id))
 
-    if not versioned.exists(spark, output):
-        empty = hourly_counts(spark.createDataFrame([], events.schema), delay).withColumn(
-            "batch_id", F.lit(None).cast("bigint")
-        )
-        versioned.write(empty.limit(0), output)
     query = (
         hourly_counts(events, delay)
         .writeStream.outputMode("update")
@@ -72,6 +67,10 @@ def run(
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """The final count per key: the one from the latest batch that updated it."""
+    if not versioned.exists(spark, output):
+        return spark.createDataFrame(
+            [], "workspaceId bigint, serviceName string, hour_start timestamp, records bigint"
+        )
     updates = versioned.read(spark, output)
     return (
         updates.groupBy("workspaceId", "serviceName", "hour_start")
