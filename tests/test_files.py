@@ -65,3 +65,21 @@ def test_json_copy_into_reads_only_new_files(spark, sf0001, scratch):
     cols = [c for c in both.columns]
     assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, customers.select(*cols).collect()), key=repr)
     assert files.loaded_files(spark, target).count() == 4
+
+
+def test_load_interrupted_before_publish_is_retried(spark, sf0001, scratch):
+    landed = read_table(spark, sf0001, "customers")
+    target = f"{scratch}/customers"
+    versioned.create_if_absent(spark, target, CUSTOMER_DDL)
+    ledger = f"{target}_ledger"
+    versioned.create_if_absent(spark, ledger, files.LEDGER_SCHEMA)
+    # A load that recorded its files but died before publishing its rows.
+    orphan = landed.select(F.col("source_file").alias("path")).distinct().select(
+        "path", F.lit(1).cast("bigint").alias("rows"), F.lit("lost-load").alias("load_id"),
+        F.current_timestamp().alias("loaded_at"),
+    )
+    versioned.append(orphan, ledger)
+    assert files.loaded_files(spark, target).count() == 0
+    out = files.load_new_files(landed, target, CUSTOMER_DDL)
+    assert out.count() == landed.count()
+    assert files.load_new_files(landed, target, CUSTOMER_DDL).count() == landed.count()
