@@ -9,8 +9,9 @@ from custos.functions.text import (
 )
 from custos.functions.time import (
     date_from_path,
-    epoch_ms_to_timestamp,
     epoch_ms_to_local,
+    epoch_ms_to_timestamp,
+    epoch_ms_to_utc_date,
 )
 
 __all__ = [
@@ -18,6 +19,7 @@ __all__ = [
     "email_domain",
     "epoch_ms_to_local",
     "epoch_ms_to_timestamp",
+    "epoch_ms_to_utc_date",
     "mask_sha1",
     "norm_lower",
     "norm_upper",

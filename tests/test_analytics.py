@@ -102,3 +102,27 @@ def test_generated_policies_are_balanced(spark):
     flags = Counter(r.gdpr_filter for r in pol.collect())
     assert all(abs(c / 20000 - 1 / 3) < 0.02 for c in counts.values())
     assert abs(flags[1] / 20000 - 0.5) < 0.02
+
+
+def test_generated_customers_follow_their_distributions(spark):
+    import re
+
+    df = generate.generate_customers(spark, 20000, seed=3, start_id=1000, month="2026-03")
+    rows = df.collect()
+    assert [r.id for r in rows] == list(range(1000, 21000))
+    n = len(rows)
+    assert abs(sum(r.gender == 0.0 for r in rows) / n - 0.3) < 0.02
+    ages = Counter(r.age_group for r in rows)
+    assert set(ages) == {float(a) for a in range(11)}
+    assert abs(ages[0.0] / n - 0.05) < 0.01 and abs(ages[10.0] / n - 0.05) < 0.01
+    assert all(abs(c / n - 1 / 3) < 0.02 for c in Counter(r.country for r in rows).values())
+    assert all(re.fullmatch(r"03-\d{2}-2026 \d{2}:\d{2}:\d{2}", r.creation_date) for r in rows)
+    assert len({r.customer_email for r in rows}) == n
+    again = generate.generate_customers(spark, 20000, seed=3, start_id=1000, month="2026-03").repartition(5)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, rows))
+
+
+def test_generated_prices_are_cents_in_range(spark):
+    rows = generate.generate_prices(spark, 500, seed=42).collect()
+    assert [r.recipe_id for r in rows] == list(range(500))
+    assert all(0.0 <= r.price <= 10.0 and abs(r.price * 100 - round(r.price * 100)) < 1e-9 for r in rows)
