@@ -86,6 +86,25 @@ def downstream_closure(write_log: DataFrame) -> DataFrame:
     )
 
 
+def column_upstream_closure(write_log: DataFrame) -> DataFrame:
+    """For every target column, every source column it derives from, with the fewest hops.
+
+    The whole-graph closure (distance doubling) runs on (table, column) nodes.
+    """
+    edges = column_lineage(write_log).select(
+        F.struct(F.col("source_table").alias("t"), F.col("source_column").alias("c")).alias("src"),
+        F.struct(F.col("target_table").alias("t"), F.col("target_column").alias("c")).alias("dst"),
+    )
+    closure = transitive_closure(edges)
+    return closure.select(
+        F.col("dst.t").alias("table_name"),
+        F.col("dst.c").alias("column_name"),
+        F.col("src.t").alias("upstream_table"),
+        F.col("src.c").alias("upstream_column"),
+        "depth",
+    )
+
+
 def lineage_cycles(write_log: DataFrame) -> DataFrame:
     """Tables on a dependency cycle with their strongly connected component."""
     comps = cyclic_components(transitive_closure(table_edges(write_log)))

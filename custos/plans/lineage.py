@@ -134,6 +134,25 @@ GROUP BY 1, 2
 """
 
 
+def column_upstream_closure(spark: SparkSession, base: str) -> DataFrame:
+    """Every source column each target column derives from, with the fewest hops."""
+    return lineage.column_upstream_closure(read_table(spark, base, "write_log"))
+
+
+COLUMN_UPSTREAM_CLOSURE_SQL = f"""
+WITH RECURSIVE e AS ({COLUMN_LINEAGE_SQL}),
+r(st, sc, tt, tc, depth) AS (
+  SELECT source_table, source_column, target_table, target_column, 1 FROM e
+  UNION
+  SELECT r.st, r.sc, e.target_table, e.target_column, r.depth + 1
+  FROM r JOIN e ON e.source_table = r.tt AND e.source_column = r.tc
+  WHERE r.depth < (SELECT count(*) FROM e))
+SELECT tt AS table_name, tc AS column_name, st AS upstream_table, sc AS upstream_column,
+       min(depth)::INTEGER AS depth
+FROM r GROUP BY 1, 2, 3, 4
+"""
+
+
 def latest_column_mapping(spark: SparkSession, base: str) -> DataFrame:
     """Column mapping of each table's most recent write."""
     return lineage.latest_column_mapping(read_table(spark, base, "write_log"))
