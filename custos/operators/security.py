@@ -344,11 +344,18 @@ def policy_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
 def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows gained and lost between two versions of the all-readers extract.
 
-    Multiset differences in both directions (``exceptAll``): a row present
-    twice before and once after is reported once as removed.  Output:
-    ``change`` ('added' or 'removed') and the extract columns.
+    Multiset difference in both directions with one aggregation: rows of
+    ``before`` count -1 and rows of ``after`` +1, grouped by every column; a
+    non-zero sum is that many rows added (positive) or removed (negative).
+    A row present twice before and once after is reported once as removed.
+    Output: ``change`` ('added' or 'removed') and the extract columns.
     """
     cols = after.columns
-    added = after.select(*cols).exceptAll(before.select(*cols)).withColumn("change", F.lit("added"))
-    removed = before.select(*cols).exceptAll(after.select(*cols)).withColumn("change", F.lit("removed"))
-    return added.unionByName(removed).select("change", *cols)
+    signed = before.select(*cols, F.lit(-1).alias("_d")).unionByName(after.select(*cols, F.lit(1).alias("_d")))
+    net = signed.groupBy(*cols).agg(F.sum("_d").alias("_n")).where(F.col("_n") != 0)
+    copies = F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_n")).cast("int")))
+    return net.select(
+        F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        *cols,
+        copies.alias("_copy"),
+    ).drop("_copy")
\ No newline at end of file
