@@ -78,3 +78,13 @@ def test_grant_state_replays_events_in_time_order(spark):
         ("b@x.com", "SELECT", "c.s.u"): "TABLE",
         ("e@x.com", "SELECT", "c.s.v"): None,
     }
+
+
+def test_sessions_shuffle_by_user_and_hour_before_user(spark, sf001):
+    from custos.operators.audit_analytics import user_sessions
+
+    df = user_sessions(read_table(spark, sf001, "audit_events"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("bucket" in line for line in exchanges)
+    assert "BatchEvalPython" not in text
