@@ -24,7 +24,7 @@ from custos.sources.tables import read_table
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
-    judged = quality(docs.select("*", F.col("text").alias("_raw")), text="_raw").where("kept")
+    judged = quality(docs).where("kept")
     return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(*docs.columns)
 
 
