@@ -26,7 +26,7 @@ def repeated_words(words: Column, width: int = 8) -> Column:
     """
     # Each step gets the one before as the variable of a function, so that it is computed once for each text.
     once = lambda value, then: F.element_at(F.transform(F.array(value), then), 1)
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - (width - 1)), lambda i: F.xxhash64(F.slice(words, i, width)))
+    runs = once(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: F.transform(F.sequence(F.lit(1), F.size(hashes) - (width - 1)), lambda i: F.xxhash64(F.slice(hashes, i, width))))
 
     def covered(sorted_runs: Column) -> Column:
         same = lambda x, i: (x["run"] == F.get(sorted_runs, i - 1)["run"]) | F.coalesce(x["run"] == F.get(sorted_runs, i + 1)["run"], F.lit(False))
@@ -44,16 +44,23 @@ def repeated_words(words: Column, width: int = 8) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is a menu, a notice, or no prose by its punctuation.
 
+    A menu has a mark between words for every four of them, and three at least.
+    Notices are short: a longer line that speaks of licences may be about them.
     Punctuation fails if one character in twelve is a symbol, if one word in three
     is followed by two exclamation marks, or if a line of over 40 words has no
     mark at all that ends a sentence or separates its parts.
     """
+    # Counting is slower than finding, so each count comes after a search that seldom succeeds.
     n = F.regexp_count(line, F.lit(f"[^{BLANKS}]+"))
     marks = F.regexp_count(line, F.lit(MENU_MARKS))
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    shouts = F.regexp_count(line, F.lit("!!"))
-    unmarked = (n > 40) & ~F.rlike(line, F.lit("[.,;:!?…。、，！？؟।]"))
-    return ((marks >= 3) & (4 * marks >= n)) | F.rlike(line, F.lit(BOILERPLATE)) | (12 * symbols > F.length(line)) | (3 * shouts > n) | unmarked
+    return (
+        (F.rlike(line, F.lit(r"[|›»>•·/]")) & (marks >= 3) & (4 * marks >= n))
+        | ((F.length(line) < 200) & F.rlike(line, F.lit(BOILERPLATE)))
+        | (F.rlike(line, F.lit(f"[{SYMBOLS}]")) & (12 * symbols > F.length(line)))
+        | (F.contains(line, F.lit("!!")) & (3 * F.regexp_count(line, F.lit("!!")) > n))
+        | (~F.rlike(line, F.lit("[.,;:!?…。、，！？؟।]")) & (n > 40))
+    )
 
 
 def clean_lines(text: Column) -> Column:
