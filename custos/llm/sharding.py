@@ -44,7 +44,7 @@ def _borders(rows: DataFrame, widest: DataFrame) -> DataFrame:
         half = heights.withColumn("below", below).where("below <= left").groupBy("node", "dimension").agg(F.max_by(F.struct("start", "left", "bucket", "below", "height"), "bucket").alias("b"))
         near = half.select("node", "dimension", (F.col("b.start") + F.shiftleft(F.col("b.bucket"), bits)).alias("start"), (F.col("b.left") - F.col("b.below")).alias("left"), F.col("b.height").alias("height"))
         # One row for each node: written out, so that the next step doesn't repeat this one.
-        near = rows.sparkSession.createDataFrame(near.collect(), near.schema)
+        near = materialize(near, "borders")
     return near.select("node", "dimension", (F.col("start") + (2 * F.col("left") > F.col("height")).cast("long")).alias("border"))
 
 
@@ -72,7 +72,7 @@ def shards(docs: DataFrame, dimensions: list[str], target_bytes: int | None = No
     for _ in range(levels if total else 0):
         ends = [F.struct((F.max(p) - F.min(p)).alias("width"), F.lit(-i).alias("dimension"), F.min(p).alias("least")) for i in range(1, len(dimensions) + 1) for p in [F.element_at("places", i)]]
         widest = rows.groupBy("node").agg(F.array_max(F.array(*ends)).alias("w"), F.sum("size").alias("total"))
-        widest = rows.sparkSession.createDataFrame(widest.select("node", (-F.col("w.dimension")).alias("dimension"), "w.least", "total").collect(), "node int, dimension int, least long, total long")
+        widest = materialize(widest.select("node", (-F.col("w.dimension")).alias("dimension"), "w.least", "total"), "nodes")
         split = rows.join(F.broadcast(_borders(rows, widest)), "node")
         above = (F.element_at("places", F.col("dimension")) >= F.col("border")).cast("int")
         rows = split.withColumn("node", 2 * F.col("node") + above).drop("dimension", "border")
