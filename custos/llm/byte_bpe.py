@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,6 +20,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custos.llm.batches import parts
+
 # Character classes.
 LETTER, NUMBER, OTHER, QUOTE, SPACE, BLANK, BREAK = range(7)
 #: The characters of the Unicode property White_Space.
@@ -60,11 +63,10 @@ STEPS, BEGINS = _steps()
 @cache
 def _classes() -> np.ndarray:
     """The class of every code point."""
-    found = np.full(0x110000, OTHER, np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            found[code] = LETTER if kind == "L" else NUMBER
+    categories = "".join(map(unicodedata.category, map(chr, range(0x110000))))
+    first = np.frombuffer(categories.encode(), np.uint8)[::2]
+    found = np.full(len(first), OTHER, np.uint8)
+    found[first == ord("L")], found[first == ord("N")] = LETTER, NUMBER
     found[list(WHITE_SPACE)] = BLANK
     found[ord(" ")], found[ord("'")] = SPACE, QUOTE
     return found
@@ -72,8 +74,9 @@ def _classes() -> np.ndarray:
 
 @cache
 def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All functions that compositions of the symbols' steps give, the first one the identity; the
-    table of their compositions; the function of each symbol."""
+    """All functions that compositions of the symbols' steps give, the first one the identity, eight
+    states each; the table of their compositions, by 16 times the first function plus the second;
+    the function of each symbol."""
     known: dict[bytes, int] = {}
     for step in [np.arange(8, dtype=np.uint8), *STEPS]:
         known.setdefault(step.tobytes(), len(known))
@@ -85,8 +88,9 @@ def _functions() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
                 known[both] = len(known)
                 todo.append(both)
     functions = np.array([np.frombuffer(f, np.uint8) for f in known])
-    composed = np.array([[known[then[first].tobytes()] for then in functions] for first in functions], np.uint8)
-    return functions, composed, np.array([known[step.tobytes()] for step in STEPS], np.uint8)
+    composed = np.zeros((16, 16), np.uint8)  # there are 15 functions
+    composed[: len(known), : len(known)] = [[known[then[first].tobytes()] for then in functions] for first in functions]
+    return functions.reshape(-1), composed.reshape(-1), np.array([known[step.tobytes()] for step in STEPS], np.uint8)
 
 
 def _states(symbols: np.ndarray) -> np.ndarray:
@@ -95,22 +99,22 @@ def _states(symbols: np.ndarray) -> np.ndarray:
     width = max(1, int(len(symbols) ** 0.5))
     rows = -(-len(symbols) // width)
     grid = np.zeros(rows * width, np.uint8)
-    grid[: len(symbols)] = of_symbol[symbols]
+    grid[: len(symbols)] = of_symbol.take(symbols)
     grid = grid.reshape(rows, width).T.copy()
     for i in range(1, width):
-        grid[i] = composed[grid[i - 1], grid[i]]
+        grid[i] = composed.take(grid[i - 1] << 4 | grid[i])
     state, starts = BEGIN, np.empty(rows, np.uint8)
     for row, total in enumerate(grid[-1]):
         starts[row] = state
-        state = functions[total, state]
+        state = functions[8 * int(total) + state]
     before = np.empty((width, rows), np.uint8)
     before[0] = starts
-    before[1:] = functions[grid[:-1], starts]
+    before[1:] = functions.take(grid[:-1] << 3 | starts)
     return before.T.reshape(-1)[: len(symbols)]
 
 
 def _symbols(codes: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-    kinds = _classes()[codes]
+    kinds = _classes().take(codes)
     kinds[gaps] = BREAK
     after = np.append(kinds[1:], BREAK)
     symbols = kinds.copy()
@@ -137,7 +141,7 @@ def word_starts(texts: list[str]) -> list[np.ndarray]:
     ends = np.cumsum(lengths)
     codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     symbols = _symbols(codes, ends - 1)
-    starts = np.flatnonzero(BEGINS[symbols, _states(symbols)])
+    starts = np.flatnonzero(BEGINS.take(symbols << 3 | _states(symbols)))
     cuts = np.searchsorted(starts, ends)
     # The last start of each text is its gap.
     return [starts[a : b - 1] - (end - length) for a, b, end, length in zip(np.append(0, cuts), cuts, ends, lengths)]
@@ -147,7 +151,7 @@ class Codec:
     """Encodes words with a table of ranks, keeping the results of the words that it has seen."""
 
     #: Words of which the results are kept; then the table starts anew.
-    KEPT = 500_000
+    KEPT = 300_000
     #: Characters that are cut into words at a time; a longer text is cut by itself.
     CHARACTERS = 1_000_000
 
@@ -162,7 +166,7 @@ class Codec:
     def _merged(self, word: str) -> bytes:
         if len(self.known) >= self.KEPT:
             self.known.clear()
-        found = self.known[word] = np.array(self.merger.encode_ordinary(word), "<u4").tobytes()
+        found = self.known[word] = array("I", self.merger.encode_ordinary(word)).tobytes()
         return found
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
@@ -215,7 +219,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_
     @F.arrow_udf("struct<ids:binary,offsets:binary>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        for texts in batches:
+        for texts in parts(batches):
             found = list(codec.encode([t.as_py() or "" for t in texts]))
             yield pa.StructArray.from_arrays([pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)], ["ids", "offsets"])
 
@@ -230,7 +234,7 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids", to: str = "dec
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        for packed in batches:
+        for packed in parts(batches):
             yield pa.array([None if x is None else codec.decode(x) for x in packed.to_pylist()], pa.binary())
 
     return docs.withColumn(to, decoded(F.col(ids)))

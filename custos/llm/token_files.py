@@ -9,6 +9,7 @@ leaves nothing half-written.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from unicodedata import is_normalized
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from custos.llm.batches import parts
 from custos.llm.huffman import LONGEST, Code, code_lengths
 from custos.session import work_dir
 
@@ -42,7 +44,7 @@ class WordTokenizer:
     """
 
     #: Words of which the ids are kept; then the table starts anew.
-    KEPT = 500_000
+    KEPT = 300_000
     _LETTERS = _byte_letters()
 
     def __init__(self, definition: str):
@@ -57,7 +59,7 @@ class WordTokenizer:
             ids = [token.id for token in self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self._LETTERS))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def _learn(self, word: bytes) -> None:
         known = self.known
@@ -80,8 +82,9 @@ class WordTokenizer:
             data = text.encode()
             # Letters A to Z count as small ones, but not in the names of special tokens.
             words = (data if b"<|" in data else data.lower()).split()
-            for word in set(words) - known.keys():
-                self._learn(word)
+            for word in set(words):
+                if word not in known:
+                    self._learn(word)
             yield b"".join(map(known.__getitem__, words))
 
 
@@ -103,9 +106,10 @@ def tokenize(docs: DataFrame, definition: str, end: int, key: str = "doc_id", te
     last = np.array([end], "<u4").tobytes()
 
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = _tokenizer(shared.value).encode(t.as_py() or "" for t in texts)
-        return pa.array([own + last for own in found], pa.binary())
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts(batches):
+            found = _tokenizer(shared.value).encode(t.as_py() or "" for t in texts)
+            yield pa.array([own + last for own in found], pa.binary())
 
     return docs.select(F.col(key).cast("long").alias("key"), ids(F.col(text)).alias("token_ids"))
 
