@@ -44,7 +44,7 @@ class WordTokenizer:
     """
 
     #: Words of which the ids are kept; then the table starts anew.
-    KEPT = 300_000
+    KEPT = 800_000
     _LETTERS = _byte_letters()
 
     def __init__(self, definition: str):
@@ -52,26 +52,26 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
-    def _ask(self, word: bytes) -> bytes:
-        text = word.decode()
-        # The steps before the model would change nothing in a word of small letters.
-        if text.isalpha() and text.islower() and is_normalized("NFC", text):
-            ids = [token.id for token in self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self._LETTERS))]
+    def _ask(self, text: str) -> bytes:
+        # The steps before the model only change capitals in a word of letters. Which
+        # small letter a capital sigma becomes is left to the library.
+        if text.isalpha() and "Σ" not in text and is_normalized("NFC", text) and (low := text.lower()).isalpha():
+            ids = [token.id for token in self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self._LETTERS))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
     def _learn(self, word: bytes) -> None:
-        known = self.known
-        core = word.rstrip(b".,!?;:")
-        if len(core) < len(word) and b"a" <= core[-1:] <= b"z":  # the marks are a piece of their own
-            marks = word[len(core) :]
-            for part in (core, marks):
+        known, text = self.known, word.decode()
+        core = text.rstrip(".,!?;:")
+        if len(core) < len(text) and core.lower()[-1:].isalpha():  # the marks are a piece of their own
+            parts = core.encode(), text[len(core) :].encode()
+            for part in parts:
                 if part not in known:
-                    known[part] = self._ask(part)
-            known[word] = known[core] + known[marks]
+                    known[part] = self._ask(part.decode())
+            known[word] = known[parts[0]] + known[parts[1]]
         elif word not in known:
-            known[word] = self._ask(word)
+            known[word] = self._ask(text)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed 32-bit ids of each text."""
