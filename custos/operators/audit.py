@@ -11,7 +11,7 @@ Map values and struct fields are read with ``requestParams[key]`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
@@ -242,25 +242,20 @@ def parse_permission_changes(bronze: DataFrame, keep: tuple[str, ...] = ()) -> D
     array of change objects yields no rows.  ``keep`` names extra record
     columns to carry along (for example ``timestamp``).
     """
-    changes = F.from_json(F.col("requestParams")["changes"], PERMISSION_CHANGE_SCHEMA)
-    base = bronze.where(
-        (F.col("actionName") == "updatePermissions")
-        & F.col("requestParams")["changes"].isNotNull()
-    ).select(
-        "requestId",
-        F.col("requestParams")["securable_full_name"].alias("securable"),
-        F.explode(changes).alias("c"),
-        *keep,
-    )
-    added = base.select(
-        "requestId", "securable", F.col("c.principal").alias("principal"),
-        F.lit("add").alias("change"), F.explode("c.add").alias("privilege"), *keep,
-    )
-    removed = base.select(
-        "requestId", "securable", F.col("c.principal").alias("principal"),
-        F.lit("remove").alias("change"), F.explode("c.remove").alias("privilege"), *keep,
-    )
-    return added.unionByName(removed)
+    text = F.col("requestParams")["changes"]
+    changes = F.when(F.ltrim(text).startswith("["), F.from_json(text, PERMISSION_CHANGE_SCHEMA))
+
+    def privileges(change: Column, kind: str) -> Column:
+        return F.transform(
+            F.coalesce(change[kind], F.array()),
+            lambda p: F.struct(change["principal"].alias("principal"), F.lit(kind).alias("change"), p.alias("privilege")),
+        )
+
+    # Both lists of all changes in one array, so that the log is read and parsed once.
+    both = F.flatten(F.transform(changes, lambda c: F.concat(privileges(c, "add"), privileges(c, "remove"))))
+    return bronze.where((F.col("actionName") == "updatePermissions") & text.isNotNull()).select(
+        "requestId", F.col("requestParams")["securable_full_name"].alias("securable"), F.explode(both).alias("c"), *keep
+    ).select("requestId", "securable", "c.*", *keep)
 
 
 def validate(bronze: DataFrame) -> DataFrame:

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from custos.operators.joins import checked_broadcast
 from custos.session import ensure_checkpoint_dir
 
-# Safety net for malformed input: a graph needs at most (number of nodes)
-# rounds, and no real nesting or lineage chain is anywhere near this long.
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -73,7 +69,7 @@ def _closure_by_doubling(e: DataFrame) -> DataFrame:
     ring = _cut(e.withColumn("depth", F.lit(1)))
     pieces = [ring]
     k = 1
-    while k < MAX_ROUNDS:
+    while True:
         known = _union(pieces)
         step = known.select(
             F.col("src").alias("via"), F.col("dst").alias("next"), F.col("depth").alias("d2")
@@ -103,7 +99,7 @@ def _closure_by_bfs(e: DataFrame, first: DataFrame) -> DataFrame:
     # The edge table is joined every round; broadcast it once its size is known.
     step = checked_broadcast(e.select(F.col("src").alias("via"), F.col("dst").alias("next")))
     depth = 1
-    while depth < MAX_ROUNDS:
+    while True:
         depth += 1
         known = _union(pieces).select("src", "dst")
         # Anti-join first: its output is already partitioned by (src, dst), so
@@ -139,7 +135,7 @@ def reachable_from(edges: DataFrame, sources: DataFrame, src: str = "src", dst:
     frontier = _cut(start.join(step, "via").select("node").distinct().withColumn("depth", F.lit(1)))
     pieces = [frontier]
     depth = 1
-    while depth < MAX_ROUNDS:
+    while True:
         depth += 1
         known = _union(pieces).select("node")
         found = (

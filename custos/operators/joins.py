@@ -24,25 +24,3 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its measured size is within ``max_rows``, else ``df`` unchanged."""
     return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    salts: int,
-    salt_columns: list[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Equi-join that spreads each hot key over ``salts`` tasks.
-
-    Rows of ``big`` get a salt from a hash of ``salt_columns``; every row of
-    ``small`` is repeated once per salt; the join runs on (keys, salt).  A key
-    holding a third of ``big`` is then processed by ``salts`` tasks, at the
-    cost of ``salts`` copies of ``small``.
-    """
-    if salts <= 1:
-        return big.join(small, on, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_columns), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, on + ["_salt"], how).drop("_salt")

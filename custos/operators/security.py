@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import mask_sha1, norm_lower, norm_upper
 from custos.operators.graph import reachable_from
-from custos.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast, is_small, salted_join
+from custos.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast, is_small
+from custos.session import materialize
 from custos.sources.layout import DEFAULT_ROWS_PER_TASK, sized_write
 
 # Columns a policy view exposes, in order; address is never shown.
@@ -134,16 +135,23 @@ def gdpr_secure_extract_all(
     if is_small(policy, broadcast_rows):
         joined = keyed.join(F.broadcast(policy), "country_key", "inner")
     else:
-        per_country = keyed.groupBy("country_key").agg(F.count(F.lit(1)).alias("n"))
-        readers = policy.groupBy("country_key").agg(F.count(F.lit(1)).alias("r"))
-        largest = per_country.join(readers, "country_key").agg(F.max(F.col("n") * F.col("r"))).collect()[0][0]
-        salts = max(1, min(MAX_SALTS, -(-int(largest or 0) // rows_per_task)))
-        joined = salted_join(keyed, policy, ["country_key"], salts, ["id", "creation_date", "customer_email"])
+        joined = _salted_by_country(keyed, policy, rows_per_task)
     return _masked_view(joined, extra=["analyst_email"])
 
 
-# Upper bound on salts for one join (copies of the small side per key).
-MAX_SALTS = 4096
+def _salted_by_country(customers: DataFrame, policy: DataFrame, rows_per_task: int) -> DataFrame:
+    """Join on country_key, each country split into as many parts as its own output needs."""
+    per_country = customers.groupBy("country_key").agg(F.count(F.lit(1)).alias("n"))
+    readers = policy.groupBy("country_key").agg(F.count(F.lit(1)).alias("r"))
+    parts = per_country.join(readers, "country_key").select(
+        "country_key", F.ceil(F.col("n") * F.col("r") / rows_per_task).alias("_parts")
+    )
+    parts = materialize(parts, "country-parts")
+    salted = customers.join(checked_broadcast(parts), "country_key").withColumn(
+        "_salt", F.pmod(F.xxhash64("id", "creation_date", "customer_email"), "_parts")
+    )
+    repeated = policy.join(parts, "country_key").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    return salted.drop("_parts").join(repeated.drop("_parts"), ["country_key", "_salt"]).drop("_salt")
 
 
 def write_reader_extracts(customers: DataFrame, policies: DataFrame, out: str) -> None:

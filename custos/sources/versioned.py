@@ -73,25 +73,37 @@ def read(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _publish(df: DataFrame, root: str, kind: str, partition_by, max_records_per_file,
-             tag: str | None = None) -> str:
-    spark = df.sparkSession
+def new_folder(spark: SparkSession, root: str) -> str:
+    """A fresh folder for the next version of ``root``.
+
+    Every attempt has its own: a failed one leaves an unlogged folder behind
+    instead of being overwritten by the retry.
+    """
+    cur = current_version(spark, root)
+    return f"{root.rstrip('/')}/v={0 if cur is None else cur[0] + 1}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, root: str, path: str, kind: str = "full", tag: str | None = None) -> str:
+    """Make the written folder ``path`` the next version of ``root`` (or an append to it); return it."""
     cur = current_version(spark, root)
     version = 0 if cur is None else cur[0] + 1
-    # A fresh folder per attempt: a failed attempt leaves an unlogged folder
-    # behind instead of being overwritten by the retry.
-    path = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
+    entry = spark.createDataFrame(
+        [(version, path, kind, tag)], "version bigint, path string, kind string, tag string"
+    ).withColumn("written_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+    return path
+
+
+def _publish(df: DataFrame, root: str, kind: str, partition_by, max_records_per_file,
+             tag: str | None = None) -> str:
+    path = new_folder(df.sparkSession, root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
-    entry = spark.createDataFrame(
-        [(version, path, kind, tag)], "version bigint, path string, kind string, tag string"
-    ).withColumn("written_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
-    return path
+    return publish(df.sparkSession, root, path, kind, tag)
 
 
 def write(

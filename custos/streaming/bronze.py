@@ -6,8 +6,8 @@ How one run works (:func:`ingest`):
    the first run it is inferred from the files present, with the hinted
    columns forced (``requestParams`` as ``map<string,string>``).
 2. New files are read as a stream of JSON lines.  Each line is parsed with
-   ``from_json`` against the stored schema, and its top-level keys are
-   checked against the known columns in the same pass.  A line with an
+   ``from_json`` against the stored schema, and its keys, those of nested
+   objects too, are checked against the known columns in the same pass.  A line with an
    unknown key fails the micro-batch with ``raise_error`` before anything is
    committed.
 3. The stream appends to a Parquet folder partitioned by ``workspaceId``
@@ -19,7 +19,7 @@ How one run works (:func:`ingest`):
    idle rerun adds nothing.
 
 :func:`ingest_with_restart` wraps runs in a bounded loop: on an unknown-column
-failure it infers the types of the new columns from the offending file,
+failure it infers the types of the new columns from the delivered files,
 widens the stored schema (which is also the table's read schema) and
 restarts; any other error is re-raised.
 
@@ -30,9 +30,10 @@ stored schema, so files written before a column existed read it as NULL.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
@@ -68,7 +69,7 @@ class BronzeLayout:
 
 
 class NewColumnsError(RuntimeError):
-    """An input line carries top-level keys that the stored schema lacks."""
+    """An input line carries keys that the stored schema lacks."""
 
     def __init__(self, columns: list[str], path: str | None):
         super().__init__(f"new columns {columns} in {path}")
@@ -78,14 +79,17 @@ class NewColumnsError(RuntimeError):
 
 def infer(spark: SparkSession, paths: list[str] | str, layout: BronzeLayout) -> StructType:
     """Infer the schema of JSON files and apply the layout's hints."""
-    reader = spark.read.option("samplingRatio", layout.sampling_ratio)
+    # Names that differ only in letter case would be an error in the caller's session.
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    reader = session.read.option("samplingRatio", layout.sampling_ratio)
     if isinstance(paths, str):
         reader = reader.option("recursiveFileLookup", "true")
         inferred = reader.json(paths).schema
     else:
         inferred = reader.json(paths).schema
     inferred = StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    return schema_store.apply_hints(inferred, layout.hints)
+    return schema_store.apply_hints(schema_store.merge(StructType([]), inferred), layout.hints)
 
 
 def current_schema(spark: SparkSession, layout: BronzeLayout) -> StructType:
@@ -102,14 +106,32 @@ def current_schema(spark: SparkSession, layout: BronzeLayout) -> StructType:
     return stored
 
 
+def _keys(text: Column, schema: StructType, pick: Callable[[StructType, Column], Column], path: str = "") -> list[Column]:
+    """Arrays of the keys, dotted below the top, that ``pick`` chooses of a JSON object and of those in its structs."""
+    own = F.filter(F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")), lambda key: pick(schema, key))
+    found = [F.transform(own, lambda key: F.concat(F.lit(path), key))]
+    for field in schema.fields:
+        if isinstance(field.dataType, StructType):
+            found += _keys(F.get_json_object(text, f"$['{field.name}']"), field.dataType, pick, f"{path}{field.name}.")
+    return found
+
+
+def _is_new(schema: StructType, key: Column) -> Column:
+    return ~F.lower(key).isin([f.name.lower() for f in schema.fields])
+
+
+def _is_variant(schema: StructType, key: Column) -> Column:
+    """A known name in another letter case."""
+    return ~_is_new(schema, key) & ~key.isin([f.name for f in schema.fields])
+
+
 def _parsed_stream(spark: SparkSession, layout: BronzeLayout, schema: StructType) -> DataFrame:
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if layout.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", layout.max_files_per_trigger)
     lines = reader.load(layout.source).select("value", F.col("_metadata.file_path").alias("_path"))
     lines = lines.where(F.trim("value") != "")
-    known = F.array(*[F.lit(f.name) for f in schema.fields])
-    unknown = F.array_except(F.coalesce(F.json_object_keys("value"), F.array()), known)
+    unknown = F.concat(*_keys(F.col("value"), schema, _is_new))
     guard = F.when(
         F.size(unknown) > 0,
         F.raise_error(
@@ -124,11 +146,21 @@ def _parsed_stream(spark: SparkSession, layout: BronzeLayout, schema: StructType
     )
     # The guard sits in the parser's input, so it is evaluated for every line
     # (an unused guard column would be pruned by the optimizer).
-    parsed = F.from_json(F.coalesce(guard.cast("string"), F.col("value")), schema)
-    # A line that is not a JSON object is kept, raw, in _corrupt_record (all
-    # other columns NULL) so that nothing delivered is lost.
-    corrupt = F.when(F.json_object_keys("value").isNull(), F.col("value"))
-    return lines.select(parsed.alias("r"), corrupt.alias(CORRUPT_COLUMN)).select("r.*", CORRUPT_COLUMN)
+    with_rest = StructType([*schema.fields, StructField(CORRUPT_COLUMN, StringType(), True)])
+    parsed = F.from_json(F.coalesce(guard.cast("string"), F.col("value")), with_rest, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    variants = F.concat(*_keys(F.col("value"), schema, _is_variant))
+    lines = lines.select("value", parsed.alias("r"), variants.alias("variants"))
+    columns = []
+    for field in schema.fields:
+        column = F.col("r")[field.name]
+        if isinstance(field.dataType, StringType):
+            other = F.element_at(F.filter("variants", lambda key: F.lower(key) == field.name.lower()), 1)
+            column = F.coalesce(column, F.when(F.size("variants") > 0, F.call_function("get_json_object", F.col("value"), F.concat(F.lit("$['"), other, F.lit("']")))))
+        columns.append(column.alias(field.name))
+    # The whole line is kept as well if it is no JSON object, if a value doesn't
+    # fit its column's type, or if a key is written in another letter case.
+    rest = F.when(F.json_object_keys("value").isNull() | (F.size("variants") > 0), F.col("value"))
+    return lines.select(*columns, F.coalesce(F.col("r")[CORRUPT_COLUMN], rest).alias(CORRUPT_COLUMN))
 
 
 def ingest(spark: SparkSession, layout: BronzeLayout) -> None:
@@ -166,19 +198,32 @@ def _new_columns_from(exc: BaseException) -> tuple[list[str], str] | None:
     return [c for c in match.group(1).split(",") if c], match.group(2)
 
 
+def _at(path: str) -> StructType:
+    """A schema with one text field at a dotted path."""
+    first, _, rest = path.partition(".")
+    return StructType([StructField(first, _at(rest) if rest else StringType(), True)])
+
+
 def widen(spark: SparkSession, layout: BronzeLayout, error: NewColumnsError) -> StructType:
-    """Add the new columns, typed from the file that carried them, to both stored schemas."""
+    """Add what the delivered files have beyond the stored schemas to both of them.
+
+    All files are looked at, not only the failing one, so that one restart
+    covers every new column, nested ones too.  Types already stored stay.  The
+    columns of the error are added as text if no type could be told.
+    """
     stored = current_schema(spark, layout)
-    sample = infer(spark, [error.path], layout) if error.path else StructType([])
-    by_name = {f.name: f for f in sample.fields}
-    additions = StructType(
-        [by_name.get(c) or StructField(c, StringType(), True) for c in error.columns]
-    )
-    evolved = schema_store.merge(stored, additions)
+    found = infer(spark, layout.source, layout)
+    if error.path:
+        found = schema_store.merge(found, infer(spark, [error.path], layout))
+    for column in error.columns:
+        found = schema_store.merge(found, _at(column))
+    evolved = schema_store.merge(stored, found)
+    for column in error.columns:
+        evolved = schema_store.merge(evolved, _at(column))
     # The table's read schema is widened first, so a reader never meets a
     # committed file with a column it does not know.
     table = schema_store.load(spark, layout.table_schema_location) or stored
-    schema_store.save(spark, layout.table_schema_location, schema_store.merge(table, additions))
+    schema_store.save(spark, layout.table_schema_location, schema_store.merge(table, evolved))
     schema_store.save(spark, layout.source_schema_location, evolved)
     return evolved
 

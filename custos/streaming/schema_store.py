@@ -49,7 +49,9 @@ def merge(stored: StructType | None, incoming: StructType) -> StructType:
     for f in incoming.fields:
         i = index.get(f.name.lower())
         if i is None:
-            fields.append(f)
+            # Merging into nothing joins names that differ only in letter case.
+            own = merge(StructType([]), f.dataType) if isinstance(f.dataType, StructType) else f.dataType
+            fields.append(StructField(f.name, own, True))
             index[f.name.lower()] = len(fields) - 1
         elif isinstance(fields[i].dataType, StructType) and isinstance(f.dataType, StructType):
             merged = merge(fields[i].dataType, f.dataType)

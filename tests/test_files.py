@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -83,3 +84,14 @@ def test_load_interrupted_before_publish_is_retried(spark, sf0001, scratch):
     out = files.load_new_files(landed, target, CUSTOMER_DDL)
     assert out.count() == landed.count()
     assert files.load_new_files(landed, target, CUSTOMER_DDL).count() == landed.count()
+
+
+def test_compaction_leaves_one_small_file_per_partition(spark, sf0001, scratch):
+    events = spark.read.parquet(f"{sf0001}/audit_events.parquet")
+    events.repartition(12).write.partitionBy("workspaceId").parquet(f"{scratch}/parts")
+    target = 8_000
+    path = compact(spark, f"{scratch}/parts", f"{scratch}/packed", "workspaceId", target_bytes=target, schema=events.schema)
+    sizes = [[f.stat().st_size for f in folder.glob("*.parquet")] for folder in Path(path).glob("workspaceId=*")]
+    assert max(map(len, sizes)) > 1
+    assert all(sum(size < target for size in own) <= 1 for own in sizes)
+    assert spark.read.parquet(path).count() == events.count()

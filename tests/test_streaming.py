@@ -110,3 +110,24 @@ def test_policy_stream_ignores_older_changes(spark, scratch):
         policy_feed.run(spark, f"{scratch}/src", schema, start, f"{scratch}/pol", f"{scratch}/ck")
     out = sorted(tuple(r) for r in policy_feed.read_policies(spark, f"{scratch}/pol", start).collect())
     assert out == [("a@x.com", "SPAIN", 1), ("a@x.com", "SPAIN", 1), ("b@x.com", "USA", 1), ("c@x.com", "FR", None)]
+
+
+def test_bronze_keeps_what_later_deliveries_add(spark, layout):
+    # Records made up for the test: nested keys, another letter case and other types come later.
+    base = {"workspaceId": 1, "sourceRegion": "eu", "response": {"statusCode": 200}}
+    write_lines(layout.source, "a.json", [base])
+    assert bronze.ingest_with_restart(spark, layout) == 0
+    write_lines(layout.source, "b.json", [
+        {**base, "response": {"statusCode": 403, "errorMessage": "no"}},
+        {"workspaceId": 1, "SourceRegion": "us", "response": {"statusCode": 200}},
+        {**base, "response": {"statusCode": "late"}},
+        *({**base, f"new{i}": i, "response": {"statusCode": 200, f"more{i}": "x"}} for i in range(6)),
+    ])
+    assert bronze.ingest_with_restart(spark, layout) == 1
+    table = bronze.read_bronze(spark, layout)
+    assert table.count() == 10
+    assert [r[0] for r in table.where("response.errorMessage IS NOT NULL").select("response.errorMessage").collect()] == ["no"]
+    assert table.groupBy("sourceRegion").count().where("sourceRegion = 'us'").first()["count"] == 1
+    assert table.where(f"{bronze.CORRUPT_COLUMN} LIKE '%late%'").count() == 1
+    for i in range(6):
+        assert table.where(f"new{i} = {i} AND response.more{i} = 'x'").count() == 1
