@@ -115,12 +115,12 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
 
 def learn(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 3, documents: int = 1500, contexts: int = 200_000
+    docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 3, documents: int = 1000, contexts: int = 200_000
 ) -> ContextTrees:
     """Context trees from labelled documents.
 
     Two bounds keep the model of one size whatever the input: ``documents`` per
-    language to learn from (those with the smallest hashed key), and
+    language to learn from (those with the smallest hashed key; up to 1000, Spark ranks within tasks first), and
     ``contexts``, the most frequent ones kept of each language and length. Rows
     with a null text or language teach nothing; without any others, every
     prediction will be ``und``.
