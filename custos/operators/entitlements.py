@@ -139,12 +139,15 @@ def grant_state(grants: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def current_owners(owners: DataFrame) -> DataFrame:
-    """Current owner per object: latest changed_at, ties by larger change_id."""
+def current_owners(owners: DataFrame, object_type=norm_object_type) -> DataFrame:
+    """Current owner per object: latest changed_at, ties by larger change_id.
+
+    ``object_type`` normalises the type; by default DATABASE counts as SCHEMA.
+    """
     order = F.struct("changed_at", "change_id")
     return (
         owners.select(
-            norm_object_type("object_type").alias("object_type"),
+            object_type("object_type").alias("object_type"),
             norm_lower("object_name").alias("object_name"),
             norm_lower("owner").alias("owner"),
             "changed_at",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from custos.operators import security
 from custos.plans import audit as audit_jobs
+from custos.plans import entitlements
 from custos.sources.tables import read_table
 
 
@@ -88,3 +89,10 @@ def test_sessions_shuffle_by_user_and_hour_before_user(spark, sf001):
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
     assert any("bucket" in line for line in exchanges)
     assert "BatchEvalPython" not in text
+
+
+def test_owner_table_keeps_the_stored_object_type(spark, scratch):
+    rows = [(1, " database ", "main.sales", "Ann", "2026-03-01 00:00:00"), (2, "DATABASE", "main.sales", "Bob", "2026-03-02 00:00:00")]
+    owners = spark.createDataFrame(rows, "change_id long, object_type string, object_name string, owner string, at string")
+    owners.selectExpr("* EXCEPT (at)", "CAST(at AS TIMESTAMP) AS changed_at").write.parquet(f"{scratch}/owners.parquet")
+    assert [(r["object_type"], r["owner"]) for r in entitlements.transfer_ownership(spark, scratch).collect()] == [("DATABASE", "bob")]
