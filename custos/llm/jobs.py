@@ -95,7 +95,8 @@ def document_token_files(spark: SparkSession, folder: str, tokenizers: str | Non
     """Write all texts' ids, each text closed by ``end``, to token files; return what these hold of each document."""
     definition = token_files.read_definition(_tokenizer_file("word_bpe_49k.json", tokenizers))
     path = path or work_dir(spark, "token-files")
-    token_files.write_tokens(token_files.tokenize(read_table(spark, folder, "documents"), definition, end), path)
+    packed = token_files.narrowest(definition, end)
+    token_files.write_tokens(token_files.tokenize(read_table(spark, folder, "documents"), definition, end, packed=packed), path, packed=packed)
     read = token_files.read_tokens(spark, path)
     return read.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

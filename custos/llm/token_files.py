@@ -10,8 +10,9 @@ leaves nothing half-written.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,6 +27,8 @@ from custos.llm.huffman import LONGEST, Code, code_lengths
 from custos.session import work_dir
 
 BLOCKS = "part int, start long, n int, keys array<long>, ends array<int>, packed binary, checkpoints binary"
+#: Packed ids: any, or those of a vocabulary below 65,536.
+WIDE, NARROW = "<u4", "<u2"
 DOCUMENTS = "key long, start long, n_tokens long, token_ids binary"
 
 
@@ -36,21 +39,37 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+class Words(dict):
+    """Words and their packed ids; ``learn`` gives those of a word met for the first time."""
+
+    def __init__(self, learn: Callable[[bytes], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = self.learn(word)
+        return found
+
+
 class WordTokenizer:
     """A tokenizer that never joins characters across white space, asked once for each different word.
 
     It must write words in small letters, split them into letters, digits and
-    other signs, and put their bytes into byte-level letters.
+    other signs, and put their bytes into byte-level letters. ``ids`` is the
+    type of the packed ids.
     """
 
     #: Words of which the ids are kept; then the table starts anew.
     KEPT = 800_000
+    #: Marks that are a piece of their own after a letter or digit.
+    MARKS = punctuation.replace("'", "")
     _LETTERS = _byte_letters()
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ids: str = WIDE):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.known: dict[bytes, bytes] = {}
+        self.known = Words(self._learn)
+        self.ids = np.dtype(ids).char
 
     def _ask(self, text: str) -> bytes:
         # The steps before the model only change capitals in a word of letters. Which
@@ -59,39 +78,30 @@ class WordTokenizer:
             ids = [token.id for token in self.model.tokenize(low if low.isascii() else low.encode().decode("latin-1").translate(self._LETTERS))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    def _learn(self, word: bytes) -> None:
-        known, text = self.known, word.decode()
-        core = text.rstrip(".,!?;:")
-        if len(core) < len(text) and core.lower()[-1:].isalpha():  # the marks are a piece of their own
-            parts = core.encode(), text[len(core) :].encode()
-            for part in parts:
-                if part not in known:
-                    known[part] = self._ask(part.decode())
-            known[word] = known[parts[0]] + known[parts[1]]
-        elif word not in known:
-            known[word] = self._ask(text)
+        return array(self.ids, ids).tobytes()
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        core = text.rstrip(self.MARKS)
+        if len(core) < len(text) and core.lower()[-1:].isalnum() and "<|" not in text:
+            return self.known[core.encode()] + self.known[text[len(core) :].encode()]
+        return self._ask(text)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Packed 32-bit ids of each text."""
-        known = self.known
+        """Packed ids of each text."""
         for text in texts:
-            if len(known) > self.KEPT:
-                known.clear()
+            if len(self.known) > self.KEPT:
+                self.known.clear()
             data = text.encode()
             # Letters A to Z count as small ones, but not in the names of special tokens.
             words = (data if b"<|" in data else data.lower()).split()
-            for word in set(words):
-                if word not in known:
-                    self._learn(word)
-            yield b"".join(map(known.__getitem__, words))
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @cache
-def _tokenizer(definition: str) -> WordTokenizer:
+def _tokenizer(definition: str, ids: str) -> WordTokenizer:
     """One for each Python worker."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, ids)
 
 
 def read_definition(path: str) -> str:
@@ -100,48 +110,53 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def tokenize(docs: DataFrame, definition: str, end: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, token_ids) with ``end`` after each text; null texts have only that."""
+def narrowest(definition: str, end: int) -> str:
+    """The smaller type of integers that holds ``end`` and all ids of a tokenizer."""
+    return NARROW if max(end, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else WIDE
+
+
+def tokenize(docs: DataFrame, definition: str, end: int, key: str = "doc_id", text: str = "text", packed: str = WIDE) -> DataFrame:
+    """(key, token_ids) with ``end`` after each text; null texts have only that. Ids are of type ``packed``."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    last = np.array([end], "<u4").tobytes()
+    last = np.array([end], packed).tobytes()
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts(batches):
-            found = _tokenizer(shared.value).encode(t.as_py() or "" for t in texts)
+            found = _tokenizer(shared.value, packed).encode(t.as_py() or "" for t in texts)
             yield pa.array([own + last for own in found], pa.binary())
 
     return docs.select(F.col(key).cast("long").alias("key"), ids(F.col(text)).alias("token_ids"))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], packed: str) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        n = np.bincount(np.frombuffer(b"".join(batch["token_ids"].to_pylist()), "<u4"))
+        n = np.bincount(np.frombuffer(b"".join(batch["token_ids"].to_pylist()), packed))
         total = np.pad(total, (0, max(0, len(n) - len(total))))
         total[: len(n)] += n
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_pydict({"id": pa.array(seen.astype(np.int64)), "n": pa.array(total[seen])})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], code: Code, size: int) -> Iterator[pa.RecordBatch]:
-    part, start = TaskContext.get().partitionId(), 0
+def _blocks(batches: Iterator[pa.RecordBatch], code: Code, size: int, packed: str) -> Iterator[pa.RecordBatch]:
+    part, start, width = TaskContext.get().partitionId(), 0, np.dtype(packed).itemsize
     keys: list[int | None] = []
     ids: list[bytes] = []
     held = 0
 
     def block() -> pa.RecordBatch:
-        values = np.frombuffer(b"".join(ids), "<u4")
-        packed, checkpoints = code.encode(values)
-        ends = np.cumsum([len(x) // 4 for x in ids])
-        rows = [{"part": part, "start": start, "n": len(values), "keys": keys, "ends": ends.tolist(), "packed": packed, "checkpoints": checkpoints}]
+        values = np.frombuffer(b"".join(ids), packed)
+        coded, checkpoints = code.encode(values)
+        ends = np.cumsum([len(x) // width for x in ids])
+        rows = [{"part": part, "start": start, "n": len(values), "keys": keys, "ends": ends.tolist(), "packed": coded, "checkpoints": checkpoints}]
         return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), ("start", pa.int64()), ("n", pa.int32()), ("keys", pa.list_(pa.int64())), ("ends", pa.list_(pa.int32())), ("packed", pa.binary()), ("checkpoints", pa.binary())]))
 
     for batch in batches:
         for key, own in zip(batch["key"].to_pylist(), batch["token_ids"].to_pylist()):
             keys.append(key)
             ids.append(own)
-            held += len(own) // 4
+            held += len(own) // width
             if held >= size:
                 yield block()
                 start, held, keys, ids = start + held, 0, [], []
@@ -149,8 +164,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], code: Code, size: int) -> Iterato
         yield block()
 
 
-def write_tokens(tokens: DataFrame, path: str, block: int = 1 << 16, longest: int = 16) -> None:
-    """Write (key, token_ids) to a new folder ``path``, in ascending order of key.
+def write_tokens(tokens: DataFrame, path: str, block: int = 1 << 16, longest: int = 16, packed: str = WIDE) -> None:
+    """Write (key, token_ids), ids of type ``packed``, to a new folder ``path``, in ascending order of key.
 
     Null keys come first; rows with the same key are ordered by their ids. A
     block is closed at ``block`` ids or more, so that a longer document has one
@@ -161,7 +176,7 @@ def write_tokens(tokens: DataFrame, path: str, block: int = 1 << 16, longest: in
     tokens.write.option("compression", "zstd").parquet(kept)
     tokens = spark.read.schema(tokens.schema).parquet(kept)
     # One row for each id of the vocabulary at most.
-    counts = tokens.select("token_ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
+    counts = tokens.select("token_ids").mapInArrow(lambda batches: _count(batches, packed), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
     limit = max(longest, (max(len(counts), 1) - 1).bit_length())
     if limit > LONGEST:
         raise ValueError(f"more than {1 << LONGEST} different ids")
@@ -170,7 +185,7 @@ def write_tokens(tokens: DataFrame, path: str, block: int = 1 << 16, longest: in
     code = spark.sparkContext.broadcast(Code(counts["id"].to_numpy(), lengths))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = tokens.repartitionByRange(parts, "key").sortWithinPartitions("key", "token_ids")
-    ordered.mapInArrow(lambda batches: _blocks(batches, code.value, block), BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(lambda batches: _blocks(batches, code.value, block, packed), BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _documents(batches: Iterator[pa.RecordBatch], code: Code) -> Iterator[pa.RecordBatch]:

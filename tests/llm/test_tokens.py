@@ -16,7 +16,7 @@ from custos.llm import byte_bpe, token_files
 from custos.llm.huffman import Code, code_lengths
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHARACTERS = [*" \n\t'''''strevmldLAB1²½é,.;  \x1c\x85漢ß\U0001f600́ ΣςİK-#<|>", "<|endoftext|>", "it's. "]
+CHARACTERS = [*"%*$ \n\t'''''strevmldLAB1²½é,.;  \x1c\x85漢ß\U0001f600́ ΣςİK-#<|>", "<|endoftext|>", "it's. "]
 
 
 def _ids(packed):
@@ -84,11 +84,12 @@ def test_huffman_lengths_are_the_best():
     assert sorted(code_lengths(np.array([45, 13, 12, 16, 9, 5]), 3)) == [2, 2, 3, 3, 3, 3]
 
 
-def test_token_files_round_trip(spark, documents, definition):
+@pytest.mark.parametrize("packed", [token_files.WIDE, token_files.NARROW])
+def test_token_files_round_trip(spark, documents, definition, packed):
     path = tempfile.mkdtemp(prefix="custos-test-") + "/files"
     rows = documents.unionByName(documents.limit(1).selectExpr("CAST(NULL AS LONG) AS doc_id", "* EXCEPT (doc_id)"))
     texts = {r["doc_id"]: r["text"] for r in rows.select("doc_id", "text").collect()}
-    token_files.write_tokens(token_files.tokenize(rows, definition, end=1), path, block=200)
+    token_files.write_tokens(token_files.tokenize(rows, definition, end=1, packed=packed), path, block=200, packed=packed)
     read = sorted(token_files.read_tokens(spark, path).collect(), key=lambda r: r["start"])
     assert [r["key"] for r in read] == [None, *sorted([*range(12), 5])]
     library, start = Tokenizer.from_str(definition), 0
