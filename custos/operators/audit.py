@@ -11,7 +11,7 @@ Map values and struct fields are read with ``requestParams[key]`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
@@ -177,6 +177,47 @@ def prune_params(bronze: DataFrame) -> DataFrame:
     )
 
 
+def denied_then_granted(bronze: DataFrame) -> DataFrame:
+    """Users refused a table who got in after the next change of its permissions.
+
+    ``denied_at`` is a user's first refusal, ``changed_at`` the first successful
+    change of the table's permissions after it, by anyone, and ``succeeded_at``
+    the user's first success after that. Pairs without all three are left out.
+    """
+    log = service_log(bronze).select(
+        user_email().alias("email"),
+        "actionName",
+        F.col("response.statusCode").alias("status"),
+        norm_lower(F.col("requestParams")["table_full_name"]).alias("table_name"),
+        norm_lower(F.col("requestParams")["securable_full_name"]).alias("securable"),
+        "timestamp",
+    )
+    uses = log.where((F.col("actionName") == TABLE_CREDENTIAL_ACTION) & F.col("email").isNotNull() & F.col("table_name").isNotNull())
+    changes = (
+        log.where((F.col("actionName") == "updatePermissions") & (F.col("status") == 200) & F.col("securable").isNotNull())
+        .select(F.col("securable").alias("table_name"), F.col("timestamp").alias("changed"), F.col("email").alias("by"))
+        .distinct()
+    )
+    denials = uses.where(F.col("status") == 403).groupBy("email", "table_name").agg(F.min("timestamp").alias("denied"))
+    # One row for each user and each moment of change, so a table's window stays small beside its log.
+    none = F.lit(None)
+    moments = denials.select("table_name", F.col("denied").alias("at"), "email", none.cast("long").alias("changed")).unionByName(
+        changes.select("table_name", F.col("changed").alias("at"), none.cast("string").alias("email"), "changed").distinct()
+    )
+    later = Window.partitionBy("table_name").orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    changed = moments.withColumn("changed", F.min("changed").over(later)).where("email IS NOT NULL AND changed IS NOT NULL")
+    successes = uses.where(F.col("status") == 200).select("email", "table_name", "timestamp")
+    granted = changed.join(successes, ["email", "table_name"]).where("timestamp > changed")
+    found = granted.groupBy("email", "table_name", F.col("at").alias("denied"), "changed").agg(F.min("timestamp").alias("succeeded"))
+    own = changes.where("by IS NOT NULL").withColumnRenamed("by", "email").withColumn("own", F.lit(True))
+    return found.join(own, ["email", "table_name", "changed"], "left").select(
+        "email",
+        "table_name",
+        *[epoch_ms_to_timestamp(c).alias(f"{c}_at") for c in ("denied", "changed", "succeeded")],
+        F.coalesce("own", F.lit(False)).alias("changed_by_self"),
+    )
+
+
 def denied_access(bronze: DataFrame) -> DataFrame:
     """Catalog requests refused with status 403, per (email, table)."""
     table = norm_lower(

@@ -6,7 +6,7 @@ them.  These jobs keep the typed customer table clean and current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower, norm_upper
@@ -95,3 +95,42 @@ def upsert_corrections(customers: DataFrame) -> DataFrame:
     source = customers.where(is_fix).select(*CUSTOMER_COLUMNS).distinct()
     target = customers.where(~is_fix | F.col("source_file").isNull()).select(*CUSTOMER_COLUMNS).distinct()
     return merge_upsert(target, source, "id")
+
+
+def clean_creation_dates(customers: DataFrame) -> DataFrame:
+    """Creation dates in the table's month-first form; text that is no valid date-time stays as stored.
+
+    Year-first dates, with ``T`` or a space before the time, are rearranged, so
+    no time zone comes into play. White space around a valid date-time goes.
+    """
+    created, time = F.col("creation_date"), r"((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)"
+
+    def rearranged(form: str, date: str, groups: str) -> Column:
+        whole = rf"^\s*{form}{time}\s*$"
+        day = F.try_to_timestamp(F.regexp_extract(created, whole, 1), F.lit(date))
+        return F.when(created.rlike(whole) & day.isNotNull(), F.regexp_replace(created, whole, groups))
+
+    year_first = F.regexp_replace(rearranged(r"(\d{4}-\d{2}-\d{2})[T ]", "yyyy-MM-dd", "$1 $2"), r"^(\d{4})-(\d{2}-\d{2})", "$2-$1")
+    month_first = rearranged(r"(\d{2}-\d{2}-\d{4}) ", "MM-dd-yyyy", "$1 $2")
+    return customers.withColumn("creation_date", F.coalesce(year_first, month_first, created))
+
+
+#: Columns besides id that the masked view leaves readable.
+READABLE_COLUMNS = ["creation_date", "country", "gender", "age_group"]
+
+
+def reidentification(customers: DataFrame) -> DataFrame:
+    """For each selection of the readable columns, how many customers its values single out.
+
+    ``unique_people`` are ids that are alone in a group of equal values at
+    least once; ``smallest_group`` is the fewest ids in any group.
+    """
+    readable = customers.select("id", "creation_date", norm_upper("country").alias("country"), "gender", "age_group").distinct()
+    groups = readable.cube(*READABLE_COLUMNS).agg(F.grouping_id().alias("left_out"), F.count_distinct("id").alias("n"), F.min("id").alias("id"))
+    selections = groups.groupBy("left_out").agg(F.count_distinct(F.when(F.col("n") == 1, F.col("id"))).alias("unique_people"), F.min("n").alias("smallest_group"))
+    # Leaving out every column makes one group of all people. Sixteen rows are left here.
+    nothing = (1 << len(READABLE_COLUMNS)) - 1
+    people = F.max(F.when(F.col("left_out") == nothing, F.col("smallest_group"))).over(Window.partitionBy())
+    bits = [(F.lit(c), nothing + 1 >> i) for i, c in enumerate(READABLE_COLUMNS, 1)]
+    names = F.concat_ws(",", *[F.when(F.col("left_out").bitwiseAND(F.lit(bit)) == 0, name) for name, bit in bits])
+    return selections.select("left_out", names.alias("visible_columns"), people.alias("people"), "unique_people", "smallest_group").where(F.col("left_out") < nothing).drop("left_out")

@@ -34,6 +34,7 @@ from custos.functions.text import norm_lower, norm_upper
 from custos.operators.graph import transitive_closure
 from custos.operators.joins import checked_broadcast
 from custos.operators.security import normalized_memberships
+from custos.session import materialize
 
 GRANT_COLUMNS = ["principal", "privilege", "object_type", "object_name"]
 
@@ -83,13 +84,33 @@ def bulk_grant(
     return merge_grants(held_grants(grants), new)
 
 
-def show_grants(grants: DataFrame, objects: list[tuple[str, str]]) -> DataFrame:
+def redundant_grants(grants: DataFrame, owners: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Held grants that give their principal nothing it wouldn't have without them.
+
+    Each is judged alone: every privilege that it stands for must also come from
+    another grant to the principal, from ownership, or from another principal
+    among its groups.
+    """
+    held = held_grants(grants)
+    means = materialize(held.select("*", F.explode_outer(expand_all_privileges("privilege", "object_type")).alias("means")), "held")
+    of = ["object_type", "object_name", "means"]
+    owned = current_owners(owners).select(F.col("owner").alias("principal"), "object_type", "object_name", F.explode(every_privilege("object_type")).alias("means"))
+    ways = means.select("principal", *of).unionByName(owned).groupBy("principal", *of).agg(F.count(F.lit(1)).alias("ways"))
+    ways = materialize(ways, "ways")
+    once = ways.where("ways = 1")
+    groups = group_closure(memberships, means.select("principal").distinct()).where("member <> group_name")
+    through = once.join(groups, once["principal"] == groups["member"]).select("principal", F.col("group_name").alias("holder"), *of)
+    covered = through.join(ways.withColumnRenamed("principal", "holder"), ["holder", *of], "left_semi").select("principal", *of).distinct()
+    needed = once.join(covered, ["principal", *of], "left_anti")
+    return held.join(means.join(needed, ["principal", *of], "left_semi"), GRANT_COLUMNS, "left_anti")
+
+
+def show_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     """Grants as issued on the listed (object_type, object_name) objects; groups not expanded."""
-    spark = grants.sparkSession
-    wanted = spark.createDataFrame(objects, "object_type string, object_name string").select(
+    wanted = objects.select(
         norm_object_type("object_type").alias("object_type"),
         norm_lower("object_name").alias("object_name"),
-    )
+    ).distinct()
     return held_grants(grants).join(
         checked_broadcast(wanted), ["object_type", "object_name"], "left_semi"
     ).select(*GRANT_COLUMNS)
@@ -159,9 +180,12 @@ def current_owners(owners: DataFrame, object_type=norm_object_type) -> DataFrame
     )
 
 
-def group_closure(memberships: DataFrame) -> DataFrame:
-    """(member, group_name, depth): every group reachable from each member, fewest edges."""
-    closure = transitive_closure(normalized_memberships(memberships))
+def group_closure(memberships: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """(member, group_name, depth): every group reachable from each member, fewest edges.
+
+    With ``members``, one column of normalised names, only theirs.
+    """
+    closure = transitive_closure(normalized_memberships(memberships), sources=members)
     return closure.select(
         F.col("src").alias("member"), F.col("dst").alias("group_name"), "depth"
     )

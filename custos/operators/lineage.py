@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
-from custos.operators.entitlements import current_owners
+from custos.operators.entitlements import current_owners, table_readers
 from custos.operators.graph import cyclic_components, reachable_from, transitive_closure
+from custos.session import materialize
 
 DEFAULT_PII_COLUMNS = ("email", "first_name", "last_name", "address")
 
@@ -145,6 +146,36 @@ def pii_propagation(write_log: DataFrame, pii_columns=DEFAULT_PII_COLUMNS) -> Da
     )
 
 
+def personal_data_register(
+    write_log: DataFrame, transforms: DataFrame, owners: DataFrame, holdings: DataFrame, groups: DataFrame, pii_columns=DEFAULT_PII_COLUMNS
+) -> DataFrame:
+    """(table_name, personal_columns, readers, owner) for each table with unmasked personal data.
+
+    A column is personal by its name, unless mappings lead to it and all of them
+    mask (``kind`` hash or aggregate), or if a mapping that doesn't mask leads to it
+    from a personal one. ``readers`` counts users who may select from the table.
+    """
+    node = lambda table, column: F.struct(norm_lower(table).alias("t"), norm_lower(column).alias("c"))
+    writes = write_log.select("write_id", "target_table").distinct()
+    mapped = transforms.join(writes, "write_id").select(
+        node("source_table", "source_column").alias("src"),
+        node("target_table", "target_column").alias("dst"),
+        F.coalesce(norm_lower("kind").isin("hash", "aggregate"), F.lit(False)).alias("masks"),
+    )
+    mapped = materialize(mapped.distinct(), "mappings")
+    written = write_log.select("target_table", F.explode("columns.name").alias("name")).select(node("target_table", "name").alias("node"))
+    named = written.unionByName(mapped.select(F.explode(F.array("src", "dst")).alias("node"))).where(F.col("node.c").isin(*[c.lower() for c in pii_columns])).distinct()
+    masked = mapped.groupBy(F.col("dst").alias("node")).agg(F.min("masks").alias("masks")).where("masks")
+    seeds = materialize(named.join(masked, "node", "left_anti"), "personal-columns")
+    personal = seeds.unionByName(reachable_from(mapped.where("NOT masks"), seeds).select("node"))
+    tables = personal.groupBy(F.col("node.t").alias("table_name")).agg(F.array_sort(F.collect_set("node.c")).alias("personal_columns"))
+    readers = table_readers(holdings, groups).groupBy("table_name").agg(F.count(F.lit(1)).alias("readers"))
+    owner = current_owners(owners).where("object_type = 'TABLE'").select(F.col("object_name").alias("table_name"), "owner")
+    return tables.join(readers, "table_name", "left").join(owner, "table_name", "left").select(
+        "table_name", "personal_columns", F.coalesce("readers", F.lit(0)).cast("long").alias("readers"), "owner"
+    )
+
+
 def latest_column_mapping(write_log: DataFrame) -> DataFrame:
     """Column mapping of each table's latest write (ties by larger write_id)."""
     latest = (

@@ -130,7 +130,17 @@ def gdpr_secure_extract_all(
     gets one of ``ceil(largest key output / rows_per_task)`` salts and the
     policy rows are repeated per salt.
     """
-    policy = reader_country_policy(policies).withColumnRenamed("reader", "analyst_email")
+    return _extract(customers, reader_country_policy(policies), broadcast_rows, rows_per_task)
+
+
+def _extract(
+    customers: DataFrame,
+    policy: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+) -> DataFrame:
+    """The customers that (reader, country_key, masked) rows open to each reader."""
+    policy = policy.withColumnRenamed("reader", "analyst_email")
     keyed = customers.withColumn("country_key", norm_upper("country"))
     if is_small(policy, broadcast_rows):
         joined = keyed.join(F.broadcast(policy), "country_key", "inner")
@@ -349,6 +359,16 @@ def policy_history(policies: DataFrame, changes: DataFrame) -> DataFrame:
     return initial.select(*cols).unionByName(changed.select(*cols))
 
 
+def policy_impact(customers: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customer rows that readers gain or lose when the policy table changes from ``before`` to ``after``.
+
+    Only customers of a country whose policy differs for some reader are joined.
+    """
+    old, new = (materialize(reader_country_policy(p), "reader-policy") for p in (before, after))
+    lost, gained = old.join(new, old.columns, "left_anti"), new.join(old, old.columns, "left_anti")
+    return extract_changes(_extract(customers, lost), _extract(customers, gained))
+
+
 def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows gained and lost between two versions of the all-readers extract.
 
@@ -366,4 +386,4 @@ def extract_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
         *cols,
         copies.alias("_copy"),
-    ).drop("_copy")
\ No newline at end of file
+    ).drop("_copy")

@@ -39,10 +39,12 @@ def _catalog_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_silver(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the silver table (bronze plus email, date_time, date) and return it."""
+    """Write the silver table (bronze plus email, date_time, date) in a folder for each date, and return it."""
     out = out or work_dir(spark, "audit_silver")
     silver = audit.silver(_bronze(spark, base))
-    versioned.write(silver, out)
+    path = versioned.new_folder(spark, out)
+    sized_write(silver, "date", path)
+    versioned.publish(spark, out, path)
     return versioned.read(spark, out, schema=silver.schema)
 
 
@@ -381,3 +383,24 @@ AUDIT_SCHEMA_EVOLUTION_SQL = "\nUNION ALL\n".join(
 FROM audit_events"""
     for name, kind in _BRONZE_TYPES
 )
+
+
+def denied_then_granted(spark: SparkSession, base: str) -> DataFrame:
+    """Users who were refused a table, then got in after a change of its permissions."""
+    return audit.denied_then_granted(_bronze(spark, base))
+
+
+DENIED_THEN_GRANTED_SQL = """
+WITH l AS (SELECT lower(trim(userIdentity.email)) AS email, actionName AS action, response.statusCode AS status, "timestamp" AS ts,
+                  lower(trim(requestParams['table_full_name'])) AS table_name, lower(trim(requestParams['securable_full_name'])) AS securable
+           FROM audit_events WHERE serviceName = 'dataCatalog'),
+u AS (SELECT * FROM l WHERE action = 'generateTemporaryTableCredential' AND email IS NOT NULL AND table_name IS NOT NULL),
+p AS (SELECT * FROM l WHERE action = 'updatePermissions' AND status = 200),
+d AS (SELECT email, table_name, min(ts) AS denied FROM u WHERE status = 403 GROUP BY ALL),
+c AS (SELECT d.*, (SELECT min(ts) FROM p WHERE securable = d.table_name AND ts > denied) AS changed FROM d),
+s AS (SELECT c.*, (SELECT min(ts) FROM u WHERE u.email = c.email AND u.table_name = c.table_name AND status = 200 AND ts > changed) AS succeeded FROM c)
+SELECT email, table_name, make_timestamp(denied * 1000) AS denied_at, make_timestamp(changed * 1000) AS changed_at,
+       make_timestamp(succeeded * 1000) AS succeeded_at,
+       EXISTS (SELECT 1 FROM p WHERE p.securable = s.table_name AND p.ts = s.changed AND p.email = s.email) AS changed_by_self
+FROM s WHERE succeeded IS NOT NULL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower, principal_namespace as namespace_expr
 from custos.operators import customers as cust
-from custos.operators import generate
+from custos.operators import generate, security
 from custos.plans.security import DEFAULT_READER_SQL, default_reader
 from custos.operators.mutations import (
     earliest_per_key,
@@ -143,6 +143,43 @@ SELECT id, creation_date, customer_firstname, customer_lastname, upper(trim(coun
 """
 
 
+def customer_creation_date_cleanup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Bring creation dates to the month-first form in place (a new published version of the table)."""
+    out = out or work_dir(spark, "customers_dated")
+    versioned.write(cust.clean_creation_dates(read_table(spark, base, "customers")), out)
+    return versioned.read(spark, out)
+
+
+CUSTOMER_CREATION_DATE_CLEANUP_SQL = r"""
+WITH d AS (SELECT *, regexp_replace(creation_date, '^\s+|\s+$', '', 'g') AS t FROM customers)
+SELECT id,
+       CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d') AND try_strptime(replace(t, 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            THEN strftime(try_strptime(replace(t, 'T', ' '), '%Y-%m-%d %H:%M:%S'), '%m-%d-%Y %H:%M:%S')
+            WHEN regexp_full_match(t, '\d\d-\d\d-\d{4} \d\d:\d\d:\d\d') AND try_strptime(t, '%m-%d-%Y %H:%M:%S') IS NOT NULL THEN t
+            ELSE creation_date END AS creation_date,
+       customer_firstname, customer_lastname, country, customer_email, address, gender, age_group, source_file FROM d
+"""
+
+
+def reidentification_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers the columns that masking leaves readable would single out."""
+    return cust.reidentification(read_table(spark, base, "customers"))
+
+
+REIDENTIFICATION_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT id, creation_date, upper(trim(country)) AS country, gender, age_group FROM customers),
+s AS (SELECT unnest(range(1, 16)) AS s),
+g AS (SELECT s, count(DISTINCT id) AS n, min(id) AS id FROM c, s
+      GROUP BY s, CASE WHEN s & 8 > 0 THEN creation_date END, CASE WHEN s & 4 > 0 THEN country END,
+               CASE WHEN s & 2 > 0 THEN gender END, CASE WHEN s & 1 > 0 THEN age_group END)
+SELECT concat_ws(',', CASE WHEN s & 8 > 0 THEN 'creation_date' END, CASE WHEN s & 4 > 0 THEN 'country' END,
+                 CASE WHEN s & 2 > 0 THEN 'gender' END, CASE WHEN s & 1 > 0 THEN 'age_group' END) AS visible_columns,
+       (SELECT count(DISTINCT id) FROM c) AS people,
+       count(DISTINCT id) FILTER (WHERE n = 1) AS unique_people, min(n) AS smallest_group
+FROM g GROUP BY s
+"""
+
+
 def customers_json_export(spark: SparkSession, base: str, root: str | None = None,
                           files_count: int = 3) -> DataFrame:
     """Publish the customers table as a new export of ``files_count`` JSON-lines files; read it back.
@@ -327,19 +364,15 @@ FROM c
 def policy_change_impact(spark: SparkSession, base: str) -> DataFrame:
     """Rows each reader gains or loses in the policy view when the change log is applied.
 
-    The all-readers extract under the starting policy table is compared with
-    the extract under the policy table after the latest change per analyst
-    has been upserted (as in :func:`policy_upsert_changes`).
+    The starting policy table is compared with the one in which the latest
+    change per analyst has been upserted (as in :func:`policy_upsert_changes`);
+    customers are read only for the readers' countries that differ.
     """
-    from custos.operators import security
-
     customers = read_table(spark, base, "customers")
     policies = read_table(spark, base, "analyst_permissions")
     source = _changes_latest(read_table(spark, base, "policy_changes"))
     changed = merge_upsert(policies, source, "analyst_email", key_fn=norm_lower, check_unique=False)
-    before = security.gdpr_secure_extract_all(customers, policies)
-    after = security.gdpr_secure_extract_all(customers, changed)
-    return security.extract_changes(before, after)
+    return security.policy_impact(customers, policies, changed)
 
 
 _EXTRACT_SQL = """

@@ -21,6 +21,7 @@ DOMAIN_TABLES = (
     "access_requests",
     "locations",
     "write_log",
+    "column_transforms",
     "menu",
     "price",
 )

@@ -35,7 +35,7 @@ def test_show_grants_columns_and_rows(spark, sf001):
     grants = read_table(spark, sf001, "grants")
     held = held_grants(grants)
     one = held.where("object_type = 'TABLE'").orderBy("object_name").first()
-    out = show_grants(grants, [(" table ", one.object_name.upper())])
+    out = show_grants(grants, spark.createDataFrame([(" table ", one.object_name.upper())], "object_type string, object_name string"))
     assert out.columns == GRANT_COLUMNS
     want = {tuple(r) for r in held.where(f"object_type = 'TABLE' AND object_name = '{one.object_name}'").collect()}
     assert {tuple(r) for r in out.collect()} == want
