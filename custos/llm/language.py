@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+#: Parts in which a language's documents are ranked before the first of all are chosen.
+PARTS = 64
 
 
 def _bytes(text: str, order: int) -> np.ndarray:
@@ -120,7 +122,7 @@ def learn(
     """Context trees from labelled documents.
 
     Two bounds keep the model of one size whatever the input: ``documents`` per
-    language to learn from (those with the smallest hashed key; up to 1000, Spark ranks within tasks first), and
+    language to learn from (those with the smallest hashed key), and
     ``contexts``, the most frequent ones kept of each language and length. Rows
     with a null text or language teach nothing; without any others, every
     prediction will be ``und``.
@@ -128,8 +130,11 @@ def learn(
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6: a context and its next byte fill one integer")
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    first = Window.partitionBy("lang").orderBy("hashed", "key")
-    chosen = labelled.select("lang", "key", F.xxhash64("key").alias("hashed")).withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= documents)
+    chosen = labelled.select("lang", "key", F.xxhash64("key").alias("hashed")).withColumn("part", F.pmod("hashed", F.lit(PARTS)))
+    # The first of each part, then the first of those: no task ranks a whole language.
+    for group in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*group).orderBy("hashed", "key")
+        chosen = chosen.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= documents)
     sample = labelled.join(F.broadcast(chosen.select("lang", "key").distinct()), ["lang", "key"], "left_semi")
     counts = sample.mapInArrow(lambda batches: _count(batches, order), "lang string, size int, gram long, n long").groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
     often = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram")
