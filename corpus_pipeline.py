@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custos.llm import byte_bpe
-from custos.llm.exact_duplicates import exact_duplicates
+from custos.llm.exact_duplicates import distinct_texts
 from custos.llm.mixing import mix
 from custos.llm.near_duplicates import near_duplicates
 from custos.llm.quality import quality
@@ -29,8 +29,8 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document of each text, also where ids are repeated."""
+    return distinct_texts(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,3 +33,19 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     shared = not found.groupBy("digest").count().where("count > 1").isEmpty()
     result = rows.join(groups, ["digest", "_text"]) if shared else rows.join(found, "digest")
     return result.select(F.col("_key").alias(key), "keep_id", "group_size", F.col("_key").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+
+
+def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 16) -> DataFrame:
+    """One row of ``docs`` for each text, with all columns: the one that has the largest key.
+
+    Null counts as an empty text and as the smallest key. Rows with the same key
+    are compared by their other columns, so exactly one stays, however often a
+    row is repeated. Copies are combined in each task, then in ``salts`` groups
+    of tasks, then as a whole; no row is joined to another.
+    """
+    whole = F.coalesce(text, F.lit(""))
+    row = F.struct(key, F.col(text).isNotNull().alias("_given"), *(c for c in docs.columns if c not in (key, text)))
+    rows = docs.select(sha256(whole).alias("_digest"), whole.alias("_text"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"), row.alias("_row"))
+    salted = rows.groupBy("_digest", "_text", "_salt").agg(F.max("_row").alias("_row"))
+    largest = salted.groupBy("_digest", "_text").agg(F.max("_row").alias("_row"))
+    return largest.select(*(F.when(F.col("_row._given"), F.col("_text")).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))

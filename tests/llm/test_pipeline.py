@@ -8,6 +8,14 @@ import corpus_pipeline
 from conftest import prose
 
 
+def _after_each_stage(spark, rows):
+    """The rows after each stage but the last, for (doc_id, text) in one source."""
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        yield [(r["doc_id"], r["text"]) for r in docs.collect()]
+
+
 def test_stages(spark):
     texts = [prose(i, 80) for i in range(60)]
     near = texts[3].replace("\n", " ")
@@ -29,3 +37,12 @@ def test_stages(spark):
     result = corpus_pipeline.run(spark, folder)
     assert sorted(r["doc_id"] for r in result.collect()) == ids[3]
     assert {"token_ids", "token_offsets"} < set(result.columns)
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(i, prose(i, 80)) for i in range(20)]
+    clean, distinct, unlike, mixed = _after_each_stage(spark, rows + [rows[4]] * 6)
+    assert len(clean) == 26
+    assert sorted(distinct) == sorted(unlike) == rows
+    # One source alone is taken as it is.
+    assert sorted(mixed) == rows
