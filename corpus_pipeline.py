@@ -2,7 +2,8 @@
 
 ``python corpus_pipeline.py TABLES`` runs all stages over ``TABLES/documents.parquet``.
 Each stage takes (spark, docs, folder) and works on all that the one before kept.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Ids may be null or repeated:
+once exact duplicates are gone, the text tells a row from all others.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custos.llm import byte_bpe
-from custos.llm.exact_duplicates import distinct_texts
+from custos.llm.exact_duplicates import distinct_texts, sha256
 from custos.llm.mixing import mix
 from custos.llm.near_duplicates import near_duplicates
 from custos.llm.quality import quality
@@ -22,6 +23,11 @@ from custos.session import build_session, materialize
 from custos.sources.tables import read_table
 
 
+def _with_digest(docs: DataFrame) -> DataFrame:
+    """``docs`` with the digest of each text, null counting as empty, in ``_digest``."""
+    return docs.withColumn("_digest", sha256(F.coalesce("text", F.lit(""))))
+
+
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
     judged = quality(docs).where("kept")
@@ -34,15 +40,18 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    first = near_duplicates(docs, shingle=3, bits=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id, null being the largest."""
+    known = _with_digest(docs)
+    keyed = known.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_digest"))
+    first = near_duplicates(keyed, key="_key", shingle=3, bits=3).where("_key <=> component_id").select("_key._digest")
+    return known.join(first, "_digest", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, some not at all and some repeated."""
-    copies = mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    known = _with_digest(docs)
+    copies = mix(known, key="_digest").where("copies > 0").select("_digest", "copies")
+    return known.join(copies, "_digest").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

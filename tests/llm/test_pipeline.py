@@ -46,3 +46,13 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(distinct) == sorted(unlike) == rows
     # One source alone is taken as it is.
     assert sorted(mixed) == rows
+
+
+def test_rows_with_null_or_shared_ids_stay(spark):
+    texts = [prose(i, 80) for i in range(20)]
+    # The first six have no id, the next four share one; the last is a near copy of the first.
+    rows = [(None if i < 6 else 6 if i < 10 else i, t) for i, t in enumerate([*texts, texts[0].replace("\n", " ")])]
+    clean, distinct, unlike, mixed = _after_each_stage(spark, rows)
+    by_text = lambda some: sorted(some, key=lambda row: row[1])
+    assert by_text(clean) == by_text(distinct) == by_text(rows)
+    assert by_text(unlike) == by_text(mixed) == by_text(rows[1:])
