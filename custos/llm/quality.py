@@ -12,6 +12,8 @@ SYMBOLS = "#*$%&|<>"
 BOILERPLATE = r"(?i)\b(all rights reserved|copyright (\(c\)|©|\d{4})|licensed under|released under the .{1,40} licen[cs]e|under the .{1,60} licen[cs]e|terms of (use|service)|privacy policy|(accept|use[sd]?|our) cookies|cookie (policy|settings)|enable javascript|subscribe to our newsletter)\b"
 #: Marks that stand between the entries of a menu.
 MENU_MARKS = r"(?<![^\x20\x09-\x0D])[|›»>•·/](?![^\x20\x09-\x0D])"
+#: Marks of any script that end a sentence or separate its parts: other punctuation, without what stands in or at single words.
+SENTENCE_MARKS = r"""[\p{Po}&&[^"#%&'*/@\\§¶·•†‡]]"""
 
 
 def _words(text: Column) -> Column:
@@ -59,7 +61,7 @@ def line_fails(line: Column) -> Column:
         | ((F.length(line) < 200) & F.rlike(line, F.lit(BOILERPLATE)))
         | (F.rlike(line, F.lit(f"[{SYMBOLS}]")) & (12 * symbols > F.length(line)))
         | (F.contains(line, F.lit("!!")) & (3 * F.regexp_count(line, F.lit("!!")) > n))
-        | (~F.rlike(line, F.lit("[.,;:!?…。、，！？؟।]")) & (n > 40))
+        | (~F.rlike(line, F.lit(SENTENCE_MARKS)) & (n > 40))
     )
 
 

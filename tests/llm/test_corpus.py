@@ -84,6 +84,15 @@ def test_quality_keeps_prose_and_drops_lines(spark):
     assert spark.range(1).select(clean_lines(F.lit(""))).first()[0] == ""
 
 
+def test_long_lines_need_a_sentence_mark_of_any_script(spark):
+    # Words put together for the test: Urdu, Arabic, Amharic, Burmese, Khmer and Armenian, each with a mark of its own.
+    words = {"۔": "یہ ایک کتاب ہے", "،": "هذا كتاب جديد", "።": "ይህ አዲስ መጽሐፍ ነው", "፣": "ይህ አዲስ መጽሐፍ ነው", "။": "ဒါ စာအုပ် ပါ", "។": "នេះ ជា សៀវភៅ", "։": "սա նոր գիրք է"}
+    kept = [" ".join([f"{some}{mark}"] * 15) for mark, some in words.items()]
+    dropped = [" ".join([some] * 15) for some in [*words.values(), "don't mix this/that & those"]]
+    rows = spark.createDataFrame([(line,) for line in kept + dropped], "line string").select("line", clean_lines(F.col("line")).alias("clean")).collect()
+    assert {r["line"] for r in rows if r["clean"]} == set(kept)
+
+
 def _fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:
