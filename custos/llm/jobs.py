@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custos.llm import byte_bpe, language, personal_data, secrets, token_files
+from custos.llm import byte_bpe, language, merkle, personal_data, secrets, token_files
 from custos.llm.exact_duplicates import exact_duplicates
 from custos.llm.mixing import mix
 from custos.llm.near_duplicates import near_duplicates
+from custos.llm.periodic_runs import periodic_runs
 from custos.llm.quality import quality
+from custos.llm.repeated_lines import without_repeated_lines
 from custos.llm.sharding import shards
 from custos.session import work_dir
 from custos.sources.tables import read_table
@@ -105,3 +107,35 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each text and the group of near copies that it belongs to."""
     found = near_duplicates(read_table(spark, folder, "documents"), shingle=3, bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each text loses because many documents share them, and a digest of what is left."""
+    found = without_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", "most_shared", F.sha2("kept_lines", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The longest passage of each text (doc_id, text) that repeats itself, with digests of all such runs and of the text without them."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    written = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length DIV -longest.period").alias("exponent_milli"),
+        F.sha2(written, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def verified_documents(docs: DataFrame, received: Column) -> DataFrame:
+    """Whether the manifest of ``docs`` proves the ``received`` text of each document, with a digest of the proof."""
+    others = ("doc_id", "source", "lang", "n_chars")
+    manifest = merkle.build(docs.withColumn("received", merkle.leaf(*others, received)), merkle.leaf(*others, "text"), carry=("received",))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    proven = manifest.proofs().withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": merkle.folded("received")})
+    return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
