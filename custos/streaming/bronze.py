@@ -32,10 +32,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from custos.streaming import schema_store
 
@@ -67,6 +69,14 @@ class BronzeLayout:
     def table_schema_location(self) -> str:
         return f"{self.schema_location.rstrip('/')}/table"
 
+    @property
+    def runs_location(self) -> str:
+        return f"{self.schema_location.rstrip('/')}/runs"
+
+
+#: When a run that went through was started, in UTC.
+_RUN = "started string"
+
 
 class NewColumnsError(RuntimeError):
     """An input line carries keys that the stored schema lacks."""
@@ -77,14 +87,16 @@ class NewColumnsError(RuntimeError):
         self.path = path
 
 
-def infer(spark: SparkSession, paths: list[str] | str, layout: BronzeLayout) -> StructType:
-    """Infer the schema of JSON files and apply the layout's hints."""
+def infer(spark: SparkSession, paths: list[str] | str, layout: BronzeLayout, since: str | None = None) -> StructType:
+    """Infer the schema of JSON files, those of a folder changed after ``since``, and apply the layout's hints."""
     # Names that differ only in letter case would be an error in the caller's session.
     session = spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
     reader = session.read.option("samplingRatio", layout.sampling_ratio)
     if isinstance(paths, str):
         reader = reader.option("recursiveFileLookup", "true")
+        if since:
+            reader = reader.option("modifiedAfter", since).option("timeZone", "UTC")
         inferred = reader.json(paths).schema
     else:
         inferred = reader.json(paths).schema
@@ -107,12 +119,16 @@ def current_schema(spark: SparkSession, layout: BronzeLayout) -> StructType:
 
 
 def _keys(text: Column, schema: StructType, pick: Callable[[StructType, Column], Column], path: str = "") -> list[Column]:
-    """Arrays of the keys, dotted below the top, that ``pick`` chooses of a JSON object and of those in its structs."""
+    """Arrays of the keys, dotted below the top, that ``pick`` chooses of a JSON object and of those in its structs and arrays of structs."""
     own = F.filter(F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")), lambda key: pick(schema, key))
     found = [F.transform(own, lambda key: F.concat(F.lit(path), key))]
     for field in schema.fields:
-        if isinstance(field.dataType, StructType):
-            found += _keys(F.get_json_object(text, f"$['{field.name}']"), field.dataType, pick, f"{path}{field.name}.")
+        value, kind = F.get_json_object(text, f"$['{field.name}']"), field.dataType
+        if isinstance(kind, StructType):
+            found += _keys(value, kind, pick, f"{path}{field.name}.")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+            inside = lambda item: F.concat(*_keys(item, kind.elementType, pick, f"{path}{field.name}."))
+            found.append(F.array_distinct(F.flatten(F.transform(F.coalesce(F.from_json(value, "array<string>"), F.array().cast("array<string>")), inside))))
     return found
 
 
@@ -166,6 +182,8 @@ def _parsed_stream(spark: SparkSession, layout: BronzeLayout, schema: StructType
 def ingest(spark: SparkSession, layout: BronzeLayout) -> None:
     """Drain the files available now into the bronze table, then stop."""
     schema = current_schema(spark, layout)
+    # Times of files may be whole seconds.
+    started = datetime.now(timezone.utc) - timedelta(seconds=2)
     stream = _parsed_stream(spark, layout, schema)
     query = (
         stream.writeStream.format("parquet")
@@ -178,6 +196,8 @@ def ingest(spark: SparkSession, layout: BronzeLayout) -> None:
     )
     try:
         query.awaitTermination()
+        row = spark.createDataFrame([(f"{started:%Y-%m-%dT%H:%M:%S}",)], _RUN)
+        row.coalesce(1).write.mode("append").json(layout.runs_location)
     except Exception as exc:
         found = _new_columns_from(exc)
         if found is not None:
@@ -198,28 +218,43 @@ def _new_columns_from(exc: BaseException) -> tuple[list[str], str] | None:
     return [c for c in match.group(1).split(",") if c], match.group(2)
 
 
-def _at(path: str) -> StructType:
-    """A schema with one text field at a dotted path."""
+def _at(path: str, stored: DataType) -> DataType:
+    """A schema with one text field at a dotted path, which may lead through arrays of the stored one."""
+    if isinstance(stored, ArrayType):
+        return ArrayType(_at(path, stored.elementType))
     first, _, rest = path.partition(".")
-    return StructType([StructField(first, _at(rest) if rest else StringType(), True)])
+    own = next((f.dataType for f in getattr(stored, "fields", []) if f.name.lower() == first.lower()), StructType([]))
+    return StructType([StructField(first, _at(rest, own) if rest else StringType(), True)])
+
+
+def _not_seen(spark: SparkSession, layout: BronzeLayout) -> StructType:
+    """The schema of the files that came since the last run that went through was started."""
+    try:
+        last = spark.read.schema(_RUN).json(layout.runs_location).agg(F.max("started")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("timeZone", "UTC")
+    if last and files.option("modifiedAfter", last).load(layout.source).select("path").isEmpty():
+        return StructType([])
+    return infer(spark, layout.source, layout, last)
 
 
 def widen(spark: SparkSession, layout: BronzeLayout, error: NewColumnsError) -> StructType:
     """Add what the delivered files have beyond the stored schemas to both of them.
 
-    All files are looked at, not only the failing one, so that one restart
-    covers every new column, nested ones too.  Types already stored stay.  The
-    columns of the error are added as text if no type could be told.
+    All files that no run has taken in yet are looked at, not only the failing one,
+    so that one restart covers every new column, nested ones too. Types already
+    stored stay. The columns of the error are added as text if no type could be told.
     """
     stored = current_schema(spark, layout)
-    found = infer(spark, layout.source, layout)
+    found = _not_seen(spark, layout)
     if error.path:
         found = schema_store.merge(found, infer(spark, [error.path], layout))
-    for column in error.columns:
-        found = schema_store.merge(found, _at(column))
     evolved = schema_store.merge(stored, found)
     for column in error.columns:
-        evolved = schema_store.merge(evolved, _at(column))
+        evolved = schema_store.merge(evolved, _at(column, evolved))
     # The table's read schema is widened first, so a reader never meets a
     # committed file with a column it does not know.
     table = schema_store.load(spark, layout.table_schema_location) or stored

@@ -15,7 +15,7 @@ import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 # One JSON line per stored version: a sequence number and the schema as JSON text.
 _LOG_SCHEMA = "seq bigint, schema string"
@@ -49,16 +49,23 @@ def merge(stored: StructType | None, incoming: StructType) -> StructType:
     for f in incoming.fields:
         i = index.get(f.name.lower())
         if i is None:
-            # Merging into nothing joins names that differ only in letter case.
-            own = merge(StructType([]), f.dataType) if isinstance(f.dataType, StructType) else f.dataType
-            fields.append(StructField(f.name, own, True))
+            fields.append(StructField(f.name, _merged(None, f.dataType), True))
             index[f.name.lower()] = len(fields) - 1
-        elif isinstance(fields[i].dataType, StructType) and isinstance(f.dataType, StructType):
-            merged = merge(fields[i].dataType, f.dataType)
-            fields[i] = StructField(fields[i].name, merged, True)
+        else:
+            fields[i] = StructField(fields[i].name, _merged(fields[i].dataType, f.dataType), True)
     return StructType(fields)
 
 
+def _merged(stored: DataType | None, incoming: DataType) -> DataType:
+    """The stored type with the fields that structs, also those in arrays, have beyond it."""
+    if isinstance(incoming, StructType) and (stored is None or isinstance(stored, StructType)):
+        # Merging into nothing joins names that differ only in letter case.
+        return merge(stored or StructType([]), incoming)
+    if isinstance(incoming, ArrayType) and (stored is None or isinstance(stored, ArrayType)):
+        return ArrayType(_merged(stored and stored.elementType, incoming.elementType))
+    return incoming if stored is None else stored
+
+
 def apply_hints(schema: StructType, hints: dict[str, DataType]) -> StructType:
     """Force the hinted top-level columns to their given types (adding absent ones)."""
     fields = [
@@ -67,9 +74,3 @@ def apply_hints(schema: StructType, hints: dict[str, DataType]) -> StructType:
     names = {f.name for f in fields}
     fields += [StructField(n, t, True) for n, t in hints.items() if n not in names]
     return StructType(fields)
-
-
-def new_columns(stored: StructType, incoming: StructType) -> list[str]:
-    """Top-level columns of ``incoming`` missing from ``stored`` (case-insensitive)."""
-    known = {f.name.lower() for f in stored.fields}
-    return [f.name for f in incoming.fields if f.name.lower() not in known]

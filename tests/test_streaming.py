@@ -131,3 +131,20 @@ def test_bronze_keeps_what_later_deliveries_add(spark, layout):
     assert table.where(f"{bronze.CORRUPT_COLUMN} LIKE '%late%'").count() == 1
     for i in range(6):
         assert table.where(f"new{i} = {i} AND response.more{i} = 'x'").count() == 1
+
+
+def test_new_fields_inside_arrays_are_kept(spark, layout, monkeypatch):
+    # Records made up for the test: objects in a list get a field later, then one inside that.
+    items = [[{"a": 1}], [{"a": 2, "b": 3}, {"a": 4}], [{"a": 5, "c": {"d": [{"e": 6}]}}], [{"c": {"d": [{"e": 7, "f": 8}]}}]]
+    looked_at = []
+    infer = bronze.infer
+    monkeypatch.setattr(bronze, "infer", lambda *args: looked_at.append(args[3] if len(args) > 3 else None) or infer(*args))
+    for i, own in enumerate(items):
+        write_lines(layout.source, f"{i}.json", [{"workspaceId": 1, "items": own}])
+        assert bronze.ingest_with_restart(spark, layout) == (i > 0)
+    rows = bronze.read_bronze(spark, layout).where("items IS NOT NULL").select(F.to_json("items").alias("items")).collect()
+    assert sorted(json.loads(r["items"])[0].get("a", 9) for r in rows) == [1, 2, 5, 9]
+    assert {"a": 2, "b": 3} in [json.loads(r["items"])[0] for r in rows]
+    assert {"c": {"d": [{"e": 7, "f": 8}]}} in [json.loads(r["items"])[0] for r in rows]
+    # After the first run, a restart looks at the files since the last one.
+    assert len([since for since in looked_at if since]) == 3
