@@ -4,8 +4,9 @@ A tree splits the fingerprints by their distance from a vantage point: those
 nearer than the median go one way, the others the other. A partner within
 ``bits`` of a fingerprint can lie across the border only if the fingerprint is
 within ``bits`` of it, so only those near the border are looked up on both
-sides. The upper part of the tree deals fingerprints out to shards; each shard
-then goes on splitting its own.
+sides. The upper part of the tree deals fingerprints out to shards, within groups
+that agree in a block of bits if there are very many; each shard then goes on
+splitting its own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from custos.llm.components import components
 from custos.session import materialize
 
 SEED = 42
+#: Levels of the tree that deals fingerprints out to shards.
+DEPTH = 3
 
 
 def fingerprint_of(text: str | None, shingle: int) -> int:
@@ -149,16 +152,37 @@ def link_within(points: np.ndarray, lives: np.ndarray, bits: int, leaf: int = 25
     return groups.roots(np.arange(len(points)))
 
 
+def _dealt(points: np.ndarray, tree: Tree, bits: int, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(position, shard, whether it lives there) of every copy of the points.
+
+    With ``prefix``, the 64 bits are taken as ``bits`` + 1 blocks. Two points that differ
+    in ``bits`` bits agree in one block at least, so they meet among those with the same
+    first ``prefix`` bits of it. The tree deals out each such group.
+    """
+    at, leaf, lives = tree.deal(points, bits)
+    if not prefix:
+        return at, leaf, lives
+    blocks, width = bits + 1, 64 // (bits + 1)
+    starts = [points[at] >> np.uint64(64 - (i + 1) * width) & np.uint64((1 << width) - 1) for i in range(blocks)]
+    groups = [np.int64(i << prefix) + (start >> np.uint64(width - prefix)).astype(np.int64) for i, start in enumerate(starts)]
+    return np.tile(at, blocks), np.concatenate([(group << DEPTH) + leaf for group in groups]), np.tile(lives, blocks)
+
+
 def near_links(fingerprints: DataFrame, bits: int = 3, shard: int = 50_000, sample: int = 20_000) -> DataFrame:
     """Links (a, b) that join all different fingerprints within ``bits`` of each other, directly or in steps.
 
-    ``fingerprints`` has one column ``fingerprint``. ``shard`` is how many a
-    leaf of the upper tree should hold; the tree grows from a sample of
-    ``sample`` fingerprints, which only decides how evenly it deals them out.
+    ``fingerprints`` has one column ``fingerprint``. ``shard`` is how many each shard
+    should hold. Most fingerprints lie near a border of a tall tree and would be copied
+    to many of its leaves, so the tree has ``DEPTH`` levels at most; beyond that,
+    fingerprints are grouped by blocks of their bits first. So there are about ten
+    copies of each at any size. The tree grows from a sample of ``sample``
+    fingerprints, which only decides how evenly it deals them out.
     """
     distinct = fingerprints.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
     n = distinct.count()
-    depth = max(0, int(np.ceil(np.log2(max(n, 1) / shard))))
+    halvings = max(0, int(np.ceil(np.log2(max(n, 1) / shard))))
+    prefix = min(max(0, halvings - DEPTH), 64 // (bits + 1))
+    depth = min(halvings, DEPTH)
     some = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 30)) < int((1 << 30) * min(1, sample / max(n, 1)))).toPandas() if depth else pd.DataFrame({"fingerprint": []}, dtype="int64")
     tree = Tree.grow(np.sort(some["fingerprint"].to_numpy(np.int64)).view(np.uint64), depth)
 
@@ -166,8 +190,8 @@ def near_links(fingerprints: DataFrame, bits: int = 3, shard: int = 50_000, samp
         for batch in batches:
             points = batch["fingerprint"].to_numpy(zero_copy_only=False)
             if len(points):
-                at, leaf, lives = tree.deal(points.view(np.uint64), bits)
-                yield pa.RecordBatch.from_pydict({"shard": pa.array(leaf.astype(np.int32)), "fingerprint": pa.array(points[at]), "lives": pa.array(lives)})
+                at, place, lives = _dealt(points.view(np.uint64), tree, bits, prefix)
+                yield pa.RecordBatch.from_pydict({"shard": pa.array(place.astype(np.int64)), "fingerprint": pa.array(points[at]), "lives": pa.array(lives)})
 
     def search(table: pa.Table) -> pa.Table:
         points = table["fingerprint"].to_numpy()
@@ -175,7 +199,7 @@ def near_links(fingerprints: DataFrame, bits: int = 3, shard: int = 50_000, samp
         linked = root != np.arange(len(points))
         return pa.table({"a": points[linked], "b": points[root[linked]]})
 
-    return distinct.mapInArrow(deal, "shard int, fingerprint long, lives boolean").groupBy("shard").applyInArrow(search, "a long, b long")
+    return distinct.mapInArrow(deal, "shard long, fingerprint long, lives boolean").groupBy("shard").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, bits: int = 3) -> DataFrame:

@@ -83,7 +83,8 @@ class WordTokenizer:
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         core = text.rstrip(self.MARKS)
-        if len(core) < len(text) and core.lower()[-1:].isalnum() and "<|" not in text:
+        # A letter that isn't in normal form may end in a sign that joins the marks.
+        if len(core) < len(text) and core.lower()[-1:].isalnum() and is_normalized("NFC", core) and "<|" not in text:
             return self.known[core.encode()] + self.known[text[len(core) :].encode()]
         return self._ask(text)
 

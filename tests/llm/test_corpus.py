@@ -16,7 +16,7 @@ from custos.llm.components import components
 from custos.llm.exact_duplicates import exact_duplicates
 from custos.llm.language import identify, learn
 from custos.llm.mixing import mix, targets
-from custos.llm.near_duplicates import Tree, link_within, near_duplicates, near_links
+from custos.llm.near_duplicates import DEPTH, Tree, _dealt, link_within, near_duplicates, near_links
 from custos.llm.quality import clean_lines, quality
 from custos.llm.sharding import shards
 
@@ -136,6 +136,21 @@ def test_trees_find_all_links(spark):
     assert lives.sum() == len(points) and len(set(leaf[lives])) > 4
 
 
+def test_copies_stay_few_as_tables_grow():
+    points = np.random.default_rng(5).integers(0, 2**64, 20_000, np.uint64)
+    near = points ^ np.uint64(1 << 63 | 1 << 20 | 1)
+    tree = Tree.grow(np.sort(points)[:2000], DEPTH)
+    for prefix in (0, 1, 6, 16):
+        at, shard, lives = _dealt(np.concatenate([points, near]), tree, 3, prefix)
+        assert len(at) <= (12 if prefix else 3) * 2 * len(points)
+        # Each pair meets in a shard where one of them lives.
+        homes = set(zip(at[lives].tolist(), shard[lives].tolist()))
+        copies = set(zip(at.tolist(), shard.tolist()))
+        partner = lambda i: (i + len(points)) % (2 * len(points))
+        met = {i % len(points) for i, s in homes if (partner(i), s) in copies}
+        assert len(met) == len(points)
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(40, 80)]
     links = [*path, (1, 2), (2, 1), (3, 3), (5, 1), (90, 91), (92, 91), (93, 92), (93, 90), (None, 4)]

@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import tempfile
+import unicodedata
 
 import numpy as np
 import pytest
@@ -65,6 +66,18 @@ def test_word_tokenizer_equals_library(definition, odd_texts):
         assert _ids(ids) == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_every_character_gives_the_library_s_ids(definition):
+    known = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    # Alone, within a word, before a mark, and before a mark that more follows.
+    words = [form.format(c) for c in known if not c.isspace() for form in ("{}", "a{}b", "a{},", "{}.)", "A{}?b")]
+    texts = [" ".join(words[i : i + 500]) for i in range(0, len(words), 500)]
+    library, own = Tokenizer.from_str(definition), token_files.WordTokenizer(definition)
+    for text, ids, expected in zip(texts, own.encode(texts), library.encode_batch(texts, add_special_tokens=False), strict=True):
+        if _ids(ids) != expected.ids:
+            word = next(w for w in text.split() if _ids(b"".join(own.encode([w]))) != library.encode(w, add_special_tokens=False).ids)
+            raise AssertionError(f"{word!a} differs")
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 3000])
 def test_huffman_round_trip(n):
     pick = np.random.default_rng(n)
