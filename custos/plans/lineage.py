@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custos.operators import lineage
+from custos.operators import incident, lineage
+from custos.operators.entitlements import current_owners
 from custos.session import work_dir
 from custos.sources.tables import read_table
 from custos.sources.writes import LineageLog
@@ -244,3 +245,34 @@ SELECT d.recipe_id, d.full_menu, p.price
 FROM (SELECT recipe_id, app || ' + ' || main || ' + ' || desert AS full_menu FROM menu) d
 JOIN price p ON d.recipe_id = p.recipe_id
 """
+
+
+def incident_spread(spark: SparkSession, base: str, user: str = "sec.auditor@corp.example.com", start: str = "2026-04-01 00:00:00+00:00") -> DataFrame:
+    """Tables whose present content may stem from a misused account's changes, since when, and their owners."""
+    changes = incident.changes_by(read_table(spark, base, "audit_events"), user, start)
+    found = incident.incident_spread(changes, read_table(spark, base, "write_log"))
+    owners = current_owners(read_table(spark, base, "owners")).where("object_type = 'TABLE'")
+    return found.join(owners.select(F.col("object_name").alias("table_name"), "owner"), "table_name", "left").select("table_name", "suspect_since", "owner")
+
+
+INCIDENT_SPREAD_SQL = """
+WITH RECURSIVE happened AS (
+  SELECT lower(trim(requestParams['table_full_name'])) AS t, make_timestamptz("timestamp" * 1000) AS ts, true AS changed, NULL::BIGINT AS write_id, NULL::VARCHAR[] AS sources
+  FROM audit_events
+  WHERE lower(trim(userIdentity.email)) = 'sec.auditor@corp.example.com' AND serviceName = 'dataCatalog'
+    AND actionName = 'generateTemporaryTableCredential' AND response.statusCode = 200
+    AND requestParams['operation'] = 'READ_WRITE' AND "timestamp" >= 1775001600000
+  UNION ALL SELECT lower(trim(target_table)), written_at, false, write_id, source_tables FROM write_log),
+versions AS (SELECT * FROM happened WHERE t IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY t, ts ORDER BY changed DESC, write_id DESC) = 1),
+reads AS (SELECT t AS target, ts AS written, lower(trim(unnest(sources))) AS t FROM versions WHERE NOT changed),
+links AS (SELECT *, (SELECT max(v.ts) FROM versions v WHERE v.t = reads.t AND v.ts < reads.written) AS ts FROM reads),
+suspect AS (SELECT t, ts FROM versions WHERE changed
+            UNION SELECT links.target, links.written FROM suspect JOIN links ON links.t = suspect.t AND links.ts = suspect.ts),
+clean AS (SELECT t, max(ts) AS ts FROM (SELECT t, ts FROM versions EXCEPT SELECT * FROM suspect) GROUP BY t),
+owner AS (SELECT lower(trim(object_name)) AS t, lower(trim(owner)) AS owner FROM owners WHERE upper(trim(object_type)) = 'TABLE'
+          QUALIFY row_number() OVER (PARTITION BY lower(trim(object_name)) ORDER BY changed_at DESC, change_id DESC) = 1)
+SELECT suspect.t AS table_name, min(suspect.ts) AS suspect_since, any_value(owner.owner) AS owner
+FROM suspect LEFT JOIN clean USING (t) LEFT JOIN owner USING (t)
+WHERE clean.ts IS NULL OR suspect.ts > clean.ts GROUP BY suspect.t
+"""

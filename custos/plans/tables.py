@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower, principal_namespace as namespace_expr
 from custos.operators import customers as cust
-from custos.operators import generate, security
+from custos.operators import generate, release, security
 from custos.plans.security import DEFAULT_READER_SQL, default_reader
 from custos.operators.mutations import (
     earliest_per_key,
@@ -211,12 +211,12 @@ def policy_table_load(spark: SparkSession, base: str, reader: str | None = None,
     target = target or work_dir(spark, "analyst_permissions")
     versioned.create_if_absent(spark, target, POLICY_DDL)
     landed = read_table(spark, base, "analyst_permissions")
-    step1 = merge_insert_only(versioned.read(spark, target), landed, "analyst_email")
+    step1 = merge_insert_only(versioned.read(spark, target), landed, "analyst_email", key_fn=norm_lower)
     versioned.write(step1, target)
-    me = spark.createDataFrame([(reader.strip().lower(), "FR", 0)], POLICY_DDL)
+    own = {"analyst_email": reader.strip().lower(), "country_filter": "FR", "gdpr_filter": 0}
+    me = spark.createDataFrame([tuple(own.values())], POLICY_DDL)
     current = versioned.read(spark, target)
-    hit = norm_lower("analyst_email") == F.lit(reader.strip().lower())
-    updated = update_where(current, hit, {"country_filter": F.lit("FR"), "gdpr_filter": F.lit(0)})
+    updated = update_where(current, norm_lower("analyst_email") == own["analyst_email"], {c: F.lit(v) for c, v in own.items()})
     missing = me.join(
         current.select(norm_lower("analyst_email").alias("analyst_email")), "analyst_email", "left_anti"
     )
@@ -226,7 +226,7 @@ def policy_table_load(spark: SparkSession, base: str, reader: str | None = None,
 
 POLICY_TABLE_LOAD_SQL = f"""
 WITH r AS (SELECT {DEFAULT_READER_SQL} AS r)
-SELECT analyst_email,
+SELECT CASE WHEN lower(trim(analyst_email)) = (SELECT r FROM r) THEN (SELECT r FROM r) ELSE analyst_email END AS analyst_email,
        CASE WHEN lower(trim(analyst_email)) = (SELECT r FROM r) THEN 'FR' ELSE country_filter END AS country_filter,
        CASE WHEN lower(trim(analyst_email)) = (SELECT r FROM r) THEN 0 ELSE gdpr_filter END AS gdpr_filter
 FROM analyst_permissions
@@ -375,6 +375,31 @@ def policy_change_impact(spark: SparkSession, base: str) -> DataFrame:
     return security.policy_impact(customers, policies, changed)
 
 
+def customer_release(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publish each country's customers once in clear text and once masked; return the published rows."""
+    root = root or work_dir(spark, "customer_release")
+    policies = read_table(spark, base, "analyst_permissions")
+    source = _changes_latest(read_table(spark, base, "policy_changes"))
+    current = merge_upsert(policies, source, "analyst_email", key_fn=norm_lower, check_unique=False)
+    release.publish(read_table(spark, base, "customers"), current, root)
+    return release.read(spark, root, "customers")
+
+
+CUSTOMER_RELEASE_SQL = f"""
+WITH d AS (SELECT DISTINCT {', '.join(cust.CUSTOMER_COLUMNS)}, contains(source_file, '/corrections-') AS fix FROM customers),
+n AS (SELECT id, count(*) AS n FROM d WHERE fix GROUP BY id),
+c AS (SELECT d.* FROM d LEFT JOIN n USING (id) WHERE CASE WHEN fix THEN n = 1 ELSE n IS DISTINCT FROM 1 END),
+p AS (SELECT DISTINCT upper(trim(country_filter)) AS country, masked FROM (
+  SELECT country_filter, bool_or(coalesce(gdpr_filter <> 0, true)) OVER (PARTITION BY lower(trim(analyst_email)), upper(trim(country_filter))) AS masked
+  FROM ({POLICY_UPSERT_CHANGES_SQL})) WHERE country_filter IS NOT NULL)
+SELECT p.country, masked, id, creation_date, gender, age_group,
+  CASE WHEN masked THEN sha1(customer_firstname) ELSE customer_firstname END AS customer_firstname,
+  CASE WHEN masked THEN sha1(customer_lastname) ELSE customer_lastname END AS customer_lastname,
+  CASE WHEN masked THEN sha1(customer_email) ELSE customer_email END AS customer_email
+FROM c JOIN p ON upper(trim(c.country)) = p.country
+"""
+
+
 _EXTRACT_SQL = """
 SELECT p.reader AS analyst_email, c.id, c.creation_date, c.country, c.gender, c.age_group,
   CASE WHEN p.masked THEN sha1(c.customer_firstname) ELSE c.customer_firstname END AS customer_firstname,
