@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from custos.session import materialize
 
@@ -40,12 +41,19 @@ def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", sal
 
     Null counts as an empty text and as the smallest key. Rows with the same key
     are compared by their other columns, so exactly one stays, however often a
-    row is repeated. Copies are combined in each task, then in ``salts`` groups
-    of tasks, then as a whole; no row is joined to another.
+    row is repeated. Other columns may have any name and any type, maps included,
+    but for maps within other types. Copies are combined in each task, then in
+    ``salts`` groups of tasks, then as a whole; no row is joined to another.
     """
     whole = F.coalesce(text, F.lit(""))
-    row = F.struct(key, F.col(text).isNotNull().alias("_given"), *(c for c in docs.columns if c not in (key, text)))
-    rows = docs.select(sha256(whole).alias("_digest"), whole.alias("_text"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("_salt"), row.alias("_row"))
-    salted = rows.groupBy("_digest", "_text", "_salt").agg(F.max("_row").alias("_row"))
-    largest = salted.groupBy("_digest", "_text").agg(F.max("_row").alias("_row"))
-    return largest.select(*(F.when(F.col("_row._given"), F.col("_text")).alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
+    others = [c for c in docs.columns if c not in (key, text)]
+    maps = {c for c in others if isinstance(docs.schema[c].dataType, MapType)}
+    # Maps can't be compared, but their sorted entries can.
+    values = [(F.array_sort(F.map_entries(c)) if c in maps else F.col(c)).alias(f"c{i}") for i, c in enumerate(others)]
+    row = F.struct(F.col(key).alias("key"), F.col(text).isNotNull().alias("given"), *values)
+    rows = docs.select(sha256(whole).alias("digest"), whole.alias("text"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"), row.alias("row"))
+    salted = rows.groupBy("digest", "text", "salt").agg(F.max("row").alias("row"))
+    largest = salted.groupBy("digest", "text").agg(F.max("row").alias("row"))
+    back = {key: F.col("row.key"), text: F.when(F.col("row.given"), F.col("text"))}
+    back |= {c: F.map_from_entries(f"row.c{i}") if c in maps else F.col(f"row.c{i}") for i, c in enumerate(others)}
+    return largest.select(*(back[c].alias(c) for c in docs.columns))

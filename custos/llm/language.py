@@ -37,74 +37,75 @@ def _grams(data: np.ndarray, length: int) -> np.ndarray:
 
 
 @dataclass
-class ContextTrees:
-    """Frozen code lengths of every language.
+class ContextTree:
+    """Frozen code lengths of one language, for the contexts that it has.
 
-    ``grams[k]`` are the contexts of ``k`` bytes with their next byte, and
-    ``bits[k]`` that byte's code length in each language, escapes included.
-    ``contexts[k]`` and ``escapes[k]`` are the contexts alone and the cost of leaving them.
+    ``grams[k]`` are the contexts of ``k`` bytes with their next byte, ascending, and
+    ``bits[k]`` that byte's code length, escapes included. ``contexts[k]`` and
+    ``escapes[k]`` are the contexts alone and the cost of leaving them.
     """
 
-    languages: list[str]
-    grams: list[pd.Index] = field(default_factory=list)
+    grams: list[np.ndarray] = field(default_factory=list)
     bits: list[np.ndarray] = field(default_factory=list)
-    contexts: list[pd.Index] = field(default_factory=list)
+    contexts: list[np.ndarray] = field(default_factory=list)
     escapes: list[np.ndarray] = field(default_factory=list)
 
-    @classmethod
-    def from_counts(cls, languages: list[str], counts: pd.DataFrame, order: int) -> ContextTrees:
-        """``counts``: columns lang, size (context and next byte), gram, n."""
-        trees = cls(languages)
-        for size in range(1, order + 2):
-            own = counts[counts["size"] == size]
-            table = own.pivot_table(index="gram", columns="lang", values="n", aggfunc="sum", fill_value=0)
-            table = table.reindex(columns=languages, fill_value=0)
-            grams, n = table.index.to_numpy(np.uint64), table.to_numpy(np.float64)
-            # Seen bytes share a context with one escape count for each different byte.
-            contexts, at = np.unique(grams >> np.uint64(8), return_inverse=True)
-            total, kinds = np.zeros((2, len(contexts), len(languages)))
-            np.add.at(total, at, n)
-            np.add.at(kinds, at, n > 0)
-            trees.contexts.append(pd.Index(contexts))
-            trees.escapes.append(np.log2(np.divide(total + kinds, kinds, where=kinds > 0, out=np.ones_like(total))).astype(np.float32))
-            shorter = trees._lengths(grams & np.uint64((1 << 8 * (size - 1)) - 1), size - 1)
-            seen = np.log2(np.divide((total + kinds)[at], n, where=n > 0, out=np.ones_like(n)))
-            trees.bits.append(np.where(n > 0, seen, trees.escapes[-1][at] + shorter).astype(np.float32))
-            trees.grams.append(pd.Index(grams))
-        return trees
-
-    def _lengths(self, grams: np.ndarray, size: int) -> np.ndarray:
-        """Code length in each language of the last byte of each gram after the others."""
+    def grow(self, grams: np.ndarray, n: np.ndarray) -> None:
+        """Add the next longer contexts: different grams, ascending, and how often each was seen."""
+        # Seen bytes share a context with one escape count for each different byte.
+        contexts, at, kinds = np.unique(grams >> np.uint64(8), return_inverse=True, return_counts=True)
+        total = np.bincount(at, n, len(contexts)) + kinds
+        self.grams.append(grams)
+        self.bits.append(np.log2(total[at] / n).astype(np.float32))
+        self.contexts.append(contexts)
+        self.escapes.append(np.log2(total / kinds).astype(np.float32))
+
+    def lengths(self, grams: np.ndarray, size: int) -> np.ndarray:
+        """Code length of the last byte of each gram after the ``size - 1`` others; ``grams`` ascend."""
         if not size:
-            return np.full((len(grams), len(self.languages)), 8, np.float32)
-        at = self.grams[size - 1].get_indexer(grams)
-        missing = np.flatnonzero(at < 0)
-        found = self.bits[size - 1].take(at, 0, mode="clip") if len(self.bits[size - 1]) else np.zeros((len(grams), len(self.languages)), np.float32)
+            return np.full(len(grams), 8, np.float32)
+        found, seen = _looked_up(self.grams[size - 1], self.bits[size - 1], grams)
+        missing = np.flatnonzero(~seen)
         if len(missing):
-            rest = grams[missing]
-            found[missing] = self._lengths(rest & np.uint64((1 << 8 * (size - 1)) - 1), size - 1)
-            left = self.contexts[size - 1].get_indexer(rest >> np.uint64(8))
-            known = left >= 0
-            found[missing[known]] += self.escapes[size - 1][left[known]]
+            shorter, back = np.unique(grams[missing] & np.uint64((1 << 8 * (size - 1)) - 1), return_inverse=True)
+            left, _ = _looked_up(self.contexts[size - 1], self.escapes[size - 1], grams[missing] >> np.uint64(8))
+            found[missing] = left + self.lengths(shorter, size - 1)[back]
         return found
 
-    def code_lengths(self, text: str, block: int = 1 << 16) -> np.ndarray:
+
+def _looked_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each key asked for, 0 for others, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(asked), np.float32), np.zeros(len(asked), bool)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    there = keys[at] == asked
+    return np.where(there, values[at], np.float32(0)), there
+
+
+@dataclass
+class ContextTrees:
+    """The trees of all languages, by name."""
+
+    trees: dict[str, ContextTree]
+    order: int
+
+    def code_lengths(self, text: str, block: int = 1 << 18) -> np.ndarray:
         """Bits of the whole text's code in each language."""
-        order = len(self.grams) - 1
-        data = _bytes(text, order)
-        ones = np.ones(block, np.float32)  # products are the fastest sums over rows
-        total = np.zeros(len(self.languages))
-        for start in range(0, len(data) - order, block):
-            total += self._lengths(_grams(data[start : start + block + order], order + 1), order + 1).T @ ones[: max(0, len(data) - order - start)]
+        data = _bytes(text, self.order)
+        total = np.zeros(len(self.trees))
+        for start in range(0, len(data) - self.order, block):
+            # Each different gram is looked up once.
+            grams, n = np.unique(_grams(data[start : start + block + self.order], self.order + 1), return_counts=True)
+            total += [tree.lengths(grams, self.order + 1) @ n for tree in self.trees.values()]
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability, all languages being as likely beforehand."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
+        if not text or not self.trees or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         bits = self.code_lengths(text)
         best = int(bits.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
+        return list(self.trees)[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -116,15 +117,27 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()), "size": pa.array(np.full(len(grams), size, np.int32)), "gram": pa.array(grams.astype(np.int64)), "n": pa.array(n.astype(np.int64))})
 
 
-def learn(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 3, documents: int = 1000, contexts: int = 200_000
-) -> ContextTrees:
+_TREE = ("grams", "bits", "contexts", "escapes")
+
+
+def _tree(key: tuple[pa.Scalar, ...], counts: pa.Table, order: int) -> pa.Table:
+    """The tree of one language as packed arrays, a row for each length of contexts."""
+    tree = ContextTree()
+    sizes, grams, n = (counts[name].to_numpy() for name in ("size", "gram", "n"))
+    for size in range(1, order + 2):
+        own = np.flatnonzero(sizes == size)
+        own = own[np.argsort(grams[own].view(np.uint64))]
+        tree.grow(grams[own].view(np.uint64), n[own])
+    rows = [{"lang": key[0].as_py(), "size": i, **{name: getattr(tree, name)[i].tobytes() for name in _TREE}} for i in range(order + 1)]
+    return pa.Table.from_pylist(rows, pa.schema([("lang", pa.string()), ("size", pa.int32()), *((name, pa.binary()) for name in _TREE)]))
+
+
+def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", order: int = 3, documents: int = 1500) -> ContextTrees:
     """Context trees from labelled documents.
 
-    Two bounds keep the model of one size whatever the input: ``documents`` per
-    language to learn from (those with the smallest hashed key), and
-    ``contexts``, the most frequent ones kept of each language and length. Rows
-    with a null text or language teach nothing; without any others, every
+    ``documents`` bounds how many of each language are learnt from: those with the
+    smallest hashed key. Every context in them counts, and each language holds only its
+    own. Rows with a null text or language teach nothing; without any others, every
     prediction will be ``und``.
     """
     if not 0 <= order <= 6:
@@ -137,9 +150,13 @@ def learn(
         chosen = chosen.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= documents)
     sample = labelled.join(F.broadcast(chosen.select("lang", "key").distinct()), ["lang", "key"], "left_semi")
     counts = sample.mapInArrow(lambda batches: _count(batches, order), "lang string, size int, gram long, n long").groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
-    often = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram")
-    counts = counts.withColumn("nth", F.row_number().over(often)).where(F.col("nth") <= contexts).drop("nth").toPandas()
-    return ContextTrees.from_counts(sorted(counts["lang"].unique()), counts, order)
+    packed = counts.groupBy("lang").applyInArrow(lambda own, rows: _tree(own, rows, order), "lang string, size int, " + ", ".join(f"{name} binary" for name in _TREE))
+    trees: dict[str, ContextTree] = {}
+    for row in packed.orderBy("lang", "size").toLocalIterator():
+        tree = trees.setdefault(row["lang"], ContextTree())
+        for name, kind in zip(_TREE, ("<u8", "<f4", "<u8", "<f4")):
+            getattr(tree, name).append(np.frombuffer(bytes(row[name]), kind))
+    return ContextTrees(trees, order)
 
 
 def identify(docs: DataFrame, trees: ContextTrees, text: str = "text") -> DataFrame:

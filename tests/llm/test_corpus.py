@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -18,7 +19,7 @@ from custos.llm.language import identify, learn
 from custos.llm.mixing import mix, targets
 from custos.llm.near_duplicates import DEPTH, Tree, _dealt, link_within, near_duplicates, near_links
 from custos.llm.quality import clean_lines, quality
-from custos.llm.sharding import shards
+from custos.llm.sharding import _places, _together, shards
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -198,11 +199,11 @@ def test_mix(spark, documents):
 
 
 def test_shards(spark, documents):
-    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat('é', int(id % 50))").alias("text"), F.expr("if(id % 3 = 0, 'hot', concat('s', id % 9))").alias("source"), (F.col("id") % 50).alias("n_chars"))
+    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("concat(lpad(id, 4, '0'), repeat('é', int(id % 50)))").alias("text"), F.expr("if(id % 3 = 0, 'hot', concat('s', id % 9))").alias("source"), (F.col("id") % 50).alias("n_chars"))
     rows = shards(many, ["source", "n_chars"], count=16).collect()
     total, slots = Counter(), defaultdict(list)
     for r in rows:
-        assert r["size"] == 2 * (r["doc_id"] % 50) + 1
+        assert r["size"] == 2 * (r["doc_id"] % 50) + 5
         total[r["shard"]] += r["size"]
         slots[r["shard"]].append(r["slot"])
     assert sorted(total) == list(range(16))
@@ -214,6 +215,46 @@ def test_shards(spark, documents):
     assert shards(documents.where("false"), ["lang", "n_chars"]).count() == 0
 
 
+def _split(rows, levels):
+    """{key: shard} by halving each node's bytes along its widest dimension; ``rows`` are (key, size, places)."""
+    nodes = [rows]
+    for _ in range(levels):
+        halves = []
+        for node in nodes:
+            widths = [max(p) - min(p) for p in zip(*(places for _, _, places in node))] or [0]
+            d, heights = widths.index(max(widths)), Counter()
+            for _, size, places in node:
+                heights[places[d]] += size
+            half, below, border = sum(heights.values()) / 2, 0, 0
+            for place, height in sorted(heights.items()):
+                if below <= half:
+                    border = place + (2 * (half - below) > height)
+                below += height
+            halves += [[r for r in node if (r[2][d] >= border) == above] for above in (False, True)]
+        nodes = halves
+    return {key: i for i, node in enumerate(nodes) for key, _, _ in node}
+
+
+def test_shards_equal_plain_tree(spark):
+    pick = random.Random(3)
+    # Made-up texts, some repeated in several sources, and one document of an extreme length.
+    rows = [(i, "x" * (n := pick.choice([pick.randrange(200), 7, 90])), pick.choice("abc"), n if i else 10**7) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = {r["doc_id"]: r["shard"] for r in shards(docs, ["source", "n_chars"], count=8).collect()}
+    total = sum(len(t) + 1 for _, t, _, _ in rows)
+    own = F.struct(*(p.alias(f"p{i}") for i, p in enumerate(_places(docs, ["source", "n_chars"]))))
+    placed = _together(docs.select(F.col("doc_id").alias("_key"), (F.length("text") + 1).alias("size"), F.lit(0).alias("text_crc32"), F.xxhash64(F.col("text").cast("binary")).alias("text"), own.alias("own")), total / 8)
+    assert found == _split([(r["_key"], r["size"], r["places"]) for r in placed.collect()], 3)
+    groups, lengths = defaultdict(set), defaultdict(list)
+    for i, text, _, n in rows:
+        groups[text].add(found[i])
+        lengths[found[i]].append(n)
+    size = Counter(t for _, t, _, _ in rows)
+    assert all(len(s) == 1 for t, s in groups.items() if size[t] * (len(t) + 1) <= total / 8)
+    # The extreme length leaves the others apart: no shard has them all.
+    assert all(max(n for n in own if n < 10**7) - min(own) < 199 for own in lengths.values())
+
+
 def test_language_on_held_out_texts(spark, documents):
     rows = [(i, prose(i, 5 + i % 40, lang), lang) for i in range(600) for lang in [("en", "de", "es")[i % 3]]]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
@@ -227,15 +268,40 @@ def test_language_on_held_out_texts(spark, documents):
     assert {r["lang_pred"] for r in identify(documents, nothing).collect()} == {"und"}
 
 
-def test_code_lengths_are_exact():
-    import pandas as pd
-
-    from custos.llm.language import ContextTrees
-
-    # After 'a' came 'b' twice and 'a' once; in all, 'a' four times and 'b' twice.
-    counts = pd.DataFrame([("x", 1, 97, 4), ("x", 1, 98, 2), ("x", 2, 97 << 8 | 98, 2), ("x", 2, 97 << 8 | 97, 1)], columns=["lang", "size", "gram", "n"])
-    trees = ContextTrees.from_counts(["x"], counts, order=1)
-    # The first byte follows a line break, a context never seen, which costs nothing.
-    first, then, unseen = np.log2(8 / 4), np.log2(5 / 2), np.log2(5 / 2) + np.log2(8 / 2) + 8
-    assert trees.code_lengths("ab")[0] == pytest.approx(first + then)
-    assert trees.code_lengths("ac")[0] == pytest.approx(first + unseen)
+def _code_length(text, texts, order):
+    """Bits of a text's code after the counts in ``texts``, by dictionaries, byte for byte."""
+    seen = defaultdict(Counter)
+    padded = lambda t: b"\n" * order + t.lower().encode()
+    for data in map(padded, texts):
+        for size in range(order + 1):
+            for i in range(size, len(data)):
+                seen[data[i - size : i]][data[i]] += 1
+    bits, data = 0.0, padded(text)
+    for i in range(order, len(data)):
+        for size in range(order, -1, -1):
+            after = seen[data[i - size : i]]
+            total = sum(after.values()) + len(after)
+            if data[i] in after:
+                bits += np.log2(total / after[data[i]])
+                break
+            bits += np.log2(total / len(after)) if after else 0
+        else:
+            bits += 8
+    return bits
+
+
+@pytest.mark.parametrize("order", [0, 1, 3])
+def test_code_lengths_equal_plain_count(spark, order):
+    pick = random.Random(order)
+    # Made-up texts in a hundred languages, each of a few letters.
+    letters = {f"l{i:02}": pick.sample("abcdefghijklmno éß漢", 4) for i in range(100)}
+    text = lambda lang, n: "".join(pick.choice(letters[lang]) for _ in range(n))
+    texts = {lang: [text(lang, pick.randrange(1, 60)) for _ in range(3)] for lang in letters}
+    rows = [(i, t, lang) for lang, own in texts.items() for i, t in enumerate(own)]
+    trees = learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), order=order)
+    assert list(trees.trees) == sorted(letters)
+    # A language holds its own contexts and no others.
+    assert max(sum(map(len, tree.grams)) for tree in trees.trees.values()) < 1000
+    for some in ("a", "Abba é", text("l07", 200)):
+        expected = [_code_length(some, texts[lang], order) for lang in sorted(letters)]
+        assert trees.code_lengths(some, block=50) == pytest.approx(expected, rel=1e-4)

@@ -56,3 +56,20 @@ def test_rows_with_null_or_shared_ids_stay(spark):
     by_text = lambda some: sorted(some, key=lambda row: row[1])
     assert by_text(clean) == by_text(distinct) == by_text(rows)
     assert by_text(unlike) == by_text(mixed) == by_text(rows[1:])
+
+
+def test_other_columns_keep_their_values(spark):
+    # Named like columns that the operators add or use.
+    names = ["copies", "kept", "n_words", "_digest", "_given", "digest", "row", "key", "clean_text", "_words", "size", "salt", "fingerprint", "target", "text_crc32", "decoded"]
+    own = [f"concat('{n}', doc_id) AS `{n}`" for n in names]
+    rows = [(i, prose(i, 80), "en", "ab"[i % 2], 1) for i in range(12)]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.selectExpr("*", *own, "map('b', doc_id, 'a', 1) AS _map", "CAST(NULL AS MAP<STRING,INT>) AS none")
+    for _, stage in corpus_pipeline.STAGES:
+        before, docs = docs.columns, stage(spark, docs, "")
+        assert docs.columns[: len(before)] == before
+        found = docs.collect()
+        assert {r["doc_id"] for r in found} <= set(range(12)) and len(found) > 5
+        for r in found:
+            assert [r[n] for n in names] == [f"{n}{r['doc_id']}" for n in names]
+            assert (r["_map"], r["none"]) == ({"a": 1, "b": r["doc_id"]}, None)
