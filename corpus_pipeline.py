@@ -2,8 +2,10 @@
 
 ``python corpus_pipeline.py TABLES`` runs all stages over ``TABLES/documents.parquet``.
 Each stage takes (spark, docs, folder) and works on all that the one before kept.
-All but the last return the columns of ``documents``. Ids may be null or repeated:
-once exact duplicates are gone, the text tells a row from all others.
+All but the last return the columns of ``documents``, which may have others of any
+name; these keep their values. The last one replaces ``token_ids`` and
+``token_offsets``. Ids may be null or repeated: once exact duplicates are gone, the
+text tells a row from all others.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ from custos.session import build_session, materialize
 from custos.sources.tables import read_table
 
 
-def _with_digest(docs: DataFrame) -> DataFrame:
-    """``docs`` with the digest of each text, null counting as empty, in ``_digest``."""
-    return docs.withColumn("_digest", sha256(F.coalesce("text", F.lit(""))))
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, with its ``doc_id``, ``source`` and ``text`` and the text's ``digest``.
+
+    So no column of ``docs`` meets one that an operator adds. Null texts count as empty.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text", sha256(F.coalesce("text", F.lit(""))).alias("digest"))
 
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
-    judged = quality(docs).where("kept")
-    return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(*docs.columns)
+    judged = quality(docs.select(F.struct(*docs.columns).alias("row"), "text")).where("kept")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judged.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,17 +47,16 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id, null being the largest."""
-    known = _with_digest(docs)
-    keyed = known.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_digest"))
-    first = near_duplicates(keyed, key="_key", shingle=3, bits=3).where("_key <=> component_id").select("_key._digest")
-    return known.join(first, "_digest", "left_semi").select(*docs.columns)
+    keyed = _rows(docs).select("text", "digest", F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "digest").alias("key"))
+    first = near_duplicates(keyed, key="key", shingle=3, bits=3).where("key <=> component_id").select("key.digest")
+    return _rows(docs).join(first, "digest", "left_semi").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, some not at all and some repeated."""
-    known = _with_digest(docs)
-    copies = mix(known, key="_digest").where("copies > 0").select("_digest", "copies")
-    return known.join(copies, "_digest").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    copies = mix(_rows(docs), key="digest").where("copies > 0").select("digest", "copies")
+    taken = _rows(docs).select("row", "digest").join(copies, "digest")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
