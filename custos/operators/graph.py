@@ -161,21 +161,85 @@ def _union(pieces: list[DataFrame]) -> DataFrame:
     return out
 
 
-def cyclic_components(closure: DataFrame) -> DataFrame:
-    """Strongly connected components of the nodes that lie on a cycle.
+#: Steps of a search that run as one job: most searches end after a few, and each job has a fixed cost.
+STEPS = 3
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """The edges between nodes that have both a way in and a way out: all cycles, and what leads from one to another."""
+    size = edges.count()
+    while size:
+        for _ in range(STEPS):
+            edges = edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+            edges = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst")
+        edges = _cut(edges)
+        before, size = size, edges.count()
+        if size == before:
+            break
+    return edges
+
 
-    Input: the output of :func:`transitive_closure` over the whole graph.  A
-    node lies on a cycle when it reaches itself; its component is every node it
-    reaches that also reaches it.  Output: (node, component, size) with
-    component the smallest node name.
+def _smallest_before(edges: DataFrame) -> DataFrame:
+    """(node, first): the smallest node from which each node can be reached, itself included."""
+    firsts = _cut(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("first", F.col("node")))
+    while True:
+        after = firsts
+        for _ in range(STEPS):
+            reached = after.withColumnRenamed("node", "src").join(edges, "src").select(F.col("dst").alias("node"), "first")
+            after = after.unionByName(reached).groupBy("node").agg(F.min("first").alias("first"))
+        after = _cut(after)
+        if after.join(firsts, ["node", "first"], "left_anti").isEmpty():
+            return after
+        firsts = after
+
+
+def _leading_to(edges: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` (node, first) and all nodes from which an edge of the same ``first`` leads there, in steps."""
+    pieces = [_cut(found)]
+    while not pieces[-1].isEmpty():
+        step = edges.join(pieces[-1].withColumnRenamed("node", "dst"), ["dst", "first"]).select(F.col("src").alias("node"), "first").distinct()
+        pieces.append(_cut(step.join(_union(pieces), "node", "left_anti")))
+    return _union(pieces)
+
+
+def _by_closure(edges: DataFrame) -> DataFrame:
+    """(node, first) for nodes on cycles, from all pairs that reach each other."""
+    pairs = transitive_closure(edges).select("src", "dst")
+    mutual = pairs.join(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), ["src", "dst"])
+    return mutual.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("first"))
+
+
+def cyclic_components(edges: DataFrame, few: int = 5000) -> DataFrame:
+    """(node, component, size): strongly connected components of the nodes that lie on a cycle of (src, dst).
+
+    ``component`` is the smallest node. Nodes that can't lie on a cycle are trimmed
+    first. Each other node then learns the smallest one that leads to it; the nodes
+    that lead back to that one are its component. Edges within the rest go through the
+    same again. No step has more rows than there are edges, whatever can be reached.
+    Where only ``few`` edges are left, all pairs of their nodes are looked at instead,
+    which takes fewer jobs.
     """
-    pairs = closure.select("src", "dst")
-    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = pairs.join(back, ["src", "dst"], "inner")
-    on_cycle = pairs.where(F.col("src") == F.col("dst")).select("src")
-    return (
-        mutual.join(on_cycle, "src", "left_semi")
-        .groupBy("src")
-        .agg(F.min("dst").alias("component"), F.count("dst").alias("size"))
-        .withColumnRenamed("src", "node")
-    )
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = _edges(edges, "src", "dst")
+    loops = edges.where("src = dst").select(F.col("src").alias("node"))
+    found, left = [], edges
+    while True:
+        if left.limit(few + 1).count() <= few:
+            found.append(_cut(_by_closure(left)))
+            break
+        left = _trimmed(left)
+        if left.isEmpty():
+            break
+        firsts = _smallest_before(left)
+        same = left.join(firsts.withColumnRenamed("node", "src"), "src").join(firsts.select(F.col("node").alias("dst"), F.col("first").alias("of")), "dst").where("first = of")
+        same = _cut(same.select("src", "dst", "first"))
+        found.append(_leading_to(same, firsts.where("node = first")))
+        done = found[-1].select("node")
+        rest = same.join(done.withColumnRenamed("node", "src"), "src", "left_anti").join(done.withColumnRenamed("node", "dst"), "dst", "left_anti")
+        left = _cut(rest.select("src", "dst"))
+    if not found:
+        return edges.select(F.col("src").alias("node"), F.col("src").alias("component"), F.lit(0).cast("bigint").alias("size")).limit(0)
+    members = _union(found)
+    sizes = members.groupBy("first").agg(F.count("*").alias("size"))
+    all_ = members.join(sizes, "first").join(loops.withColumn("loop", F.lit(True)), "node", "left")
+    return all_.where("size > 1 OR loop").select("node", F.col("first").alias("component"), "size")

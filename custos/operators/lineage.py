@@ -108,7 +108,7 @@ def column_upstream_closure(write_log: DataFrame) -> DataFrame:
 
 def lineage_cycles(write_log: DataFrame) -> DataFrame:
     """Tables on a dependency cycle with their strongly connected component."""
-    comps = cyclic_components(transitive_closure(table_edges(write_log)))
+    comps = cyclic_components(table_edges(write_log))
     return comps.select(F.col("node").alias("table_name"), "component", "size")
 
 

@@ -41,7 +41,7 @@ def test_closure_matches_brute_force(spark):
 def test_components_of_cycles(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e"), ("f", "g")]
     df = spark.createDataFrame(edges, "src string, dst string")
-    comps = {r.node: (r.component, r.size) for r in cyclic_components(transitive_closure(df)).collect()}
+    comps = {r.node: (r.component, r.size) for r in cyclic_components(df).collect()}
     assert comps == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "e": ("e", 1)}
 
 
@@ -74,3 +74,25 @@ def test_multi_source_reachability_matches_brute_force(spark):
         if a in starts:
             want[b] = min(d, want.get(b, d))
     assert got == want
+
+
+def _components(edges):
+    """{node: (smallest of its component, size)} from the closure of all pairs."""
+    pairs = set(brute_closure(edges))
+    found = {}
+    for node in {a for a, b in pairs if a == b}:
+        own = [b for a, b in pairs if a == node and (b, a) in pairs]
+        found[node] = (min(own), len(own))
+    return found
+
+
+def test_components_match_closure(spark):
+    rng = random.Random(8)
+    chain = [(f"z{i:02}", f"z{i + 1:02}") for i in range(30)]
+    cases = [[(f"n{rng.randrange(n)}", f"n{rng.randrange(n)}") for _ in range(m)] for n, m in ((12, 14), (20, 26), (8, 20))]
+    # A long chain beside a small cycle, one between two cycles, and no cycle at all.
+    cases += [[*chain, ("a", "b"), ("b", "a"), ("b", "z00")], [*chain, ("a", "z00"), ("z00", "a"), ("z30", "b"), ("b", "c"), ("c", "b"), ("z07", "z07")], chain]
+    for few, edges in [*((-1, edges) for edges in cases), (1000, cases[0]), (1000, cases[4])]:
+        found = cyclic_components(spark.createDataFrame(edges, "src string, dst string"), few).collect()
+        assert {r.node: (r.component, r["size"]) for r in found} == _components(edges)
+        assert len(found) == len({r.node for r in found})
