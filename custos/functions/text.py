@@ -32,11 +32,6 @@ def mask_sha1(c: ColumnOrName) -> Column:
     return F.sha1(_col(c).cast("binary"))
 
 
-def mask_salted_sha2(c: ColumnOrName, salt: str, bits: int = 256) -> Column:
-    """Salted SHA-2 digest, for masks that must not be guessable from known values."""
-    return F.sha2(F.concat(F.lit(salt), _col(c)).cast("binary"), bits)
-
-
 def email_domain(c: ColumnOrName) -> Column:
     """Text after the last '@' (NULL when there is no '@')."""
     c = _col(c)

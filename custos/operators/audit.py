@@ -261,9 +261,9 @@ DEDUP_ORDER = [
 def dedup_by_request(bronze: DataFrame) -> DataFrame:
     """One record per requestId: the row first in :data:`DEDUP_ORDER`.
 
-    A hash aggregation with ``min_by`` (partial aggregation before the
-    shuffle), not a sort: re-deliveries are few, so the map side already
-    collapses most groups.  Rows equal in every column are interchangeable.
+    Deliveries of a request are combined in each task, then after the shuffle. Spark
+    sorts the rows by requestId for both, as whole records don't fit its hash
+    aggregation.  Rows equal in every column are interchangeable.
     """
     cols = [c for c in bronze.columns if c != "requestId"]
     order = F.struct(

@@ -34,21 +34,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """``SELECT * FROM name`` over ``<base>/<name>.parquet``."""
     return spark.read.parquet(table_path(base, name))
-
-
-class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, base).customers``."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
-
-    def register_views(self, names=DOMAIN_TABLES) -> None:
-        """Register each table as a temporary view under its own name."""
-        for name in names:
-            read_table(self.spark, self.base, name).createOrReplaceTempView(name)
