@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower, principal_namespace as namespace_expr
 from custos.operators import customers as cust
-from custos.operators import generate, release, security
+from custos.operators import anonymity, generate, release, security
 from custos.plans.security import DEFAULT_READER_SQL, default_reader
 from custos.operators.mutations import (
     earliest_per_key,
@@ -420,3 +420,8 @@ SELECT 'added' AS change, * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)
 UNION ALL
 SELECT 'removed' AS change, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)
 """
+
+
+def customer_anonymous_groups(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Customers in groups of at least ``k`` people, described only by the bounds of their values."""
+    return anonymity.anonymous_groups(read_table(spark, base, "customers"), k)
