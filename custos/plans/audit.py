@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custos.operators import audit, audit_analytics
+from custos.operators import active_users, audit, audit_analytics
 from custos.operators.entitlements import GRANT_COLUMNS, merge_grants
 from custos.session import work_dir
 from custos.sources import versioned
@@ -404,3 +404,23 @@ SELECT email, table_name, make_timestamp(denied * 1000) AS denied_at, make_times
        EXISTS (SELECT 1 FROM p WHERE p.securable = s.table_name AND p.ts = s.changed AND p.email = s.email) AS changed_by_self
 FROM s WHERE succeeded IS NOT NULL
 """
+
+
+def audit_rolling_users(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Users of the last day, week and four weeks, for each workspace and day, from stored daily summaries."""
+    root = root or work_dir(spark, "daily_users")
+    active_users.add_records(_bronze(spark, base), root)
+    return active_users.rolling_users(active_users.read_summaries(spark, root))
+
+
+AUDIT_ROLLING_USERS_SQL = """
+WITH u AS (SELECT DISTINCT workspaceId AS w, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, lower(trim(userIdentity.email)) AS email
+           FROM audit_events WHERE userIdentity.email IS NOT NULL),
+a AS (SELECT * FROM u UNION ALL SELECT DISTINCT NULL, day, email FROM u),
+d AS (SELECT w, CAST(unnest(generate_series((SELECT min(day) FROM u), (SELECT max(day) FROM u), INTERVAL 1 DAY)) AS DATE) AS date
+      FROM (SELECT DISTINCT w FROM a))
+SELECT d.w AS workspaceId, date, count(DISTINCT email) FILTER (day = date) AS users_1d,
+       count(DISTINCT email) FILTER (day > date - 7) AS users_7d, count(DISTINCT email) AS users_28d
+FROM d LEFT JOIN a ON a.w IS NOT DISTINCT FROM d.w AND day BETWEEN date - 27 AND date
+GROUP BY ALL
+"""
