@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Tables of the governed-data domain that the jobs read.
 DOMAIN_TABLES = (
     "audit_events",
+    "audit_lines",
     "customers",
     "analyst_permissions",
     "policy_changes",
