@@ -243,3 +243,23 @@ def cyclic_components(edges: DataFrame, few: int = 5000) -> DataFrame:
     sizes = members.groupBy("first").agg(F.count("*").alias("size"))
     all_ = members.join(sizes, "first").join(loops.withColumn("loop", F.lit(True)), "node", "left")
     return all_.where("size > 1 OR loop").select("node", F.col("first").alias("component"), "size")
+
+
+def longest_chains(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, length): nodes on the longest path of (src, dst) that ends at each node, itself included.
+
+    ``edges`` must have no cycle and join nodes of the one-column ``nodes``.  The number
+    of jobs follows the longest path; no job has more rows than there are edges and nodes.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = _edges(edges, "src", "dst")
+    chains = _cut(nodes.select(F.col(nodes.columns[0]).alias("node")).distinct().withColumn("length", F.lit(1)))
+    while True:
+        after = chains
+        for _ in range(STEPS):
+            longer = after.withColumnRenamed("node", "src").join(edges, "src").select(F.col("dst").alias("node"), F.col("length") + 1)
+            after = after.union(longer).groupBy("node").agg(F.max("length").alias("length"))
+        after = _cut(after)
+        if after.join(chains, ["node", "length"], "left_anti").isEmpty():
+            return after
+        chains = after

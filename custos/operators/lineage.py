@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
 from custos.operators.entitlements import current_owners, table_readers
-from custos.operators.graph import cyclic_components, reachable_from, transitive_closure
+from custos.operators.graph import cyclic_components, longest_chains, reachable_from, transitive_closure
 from custos.session import materialize
 
 DEFAULT_PII_COLUMNS = ("email", "first_name", "last_name", "address")
@@ -218,3 +218,32 @@ def stale_dependents(write_log: DataFrame) -> DataFrame:
             "source_written",
         )
     )
+
+
+def refresh_plan(write_log: DataFrame) -> DataFrame:
+    """Tables that hold outdated data, directly or through other tables, and the ``wave`` in which to rebuild each.
+
+    Only each table's latest write counts.  A table is outdated if one of its sources
+    was written later or is outdated itself.  The tables of a wave can be rebuilt at the
+    same time once the waves before it are done; tables that depend on each other share one.
+    """
+    latest = write_log.select(norm_lower("target_table").alias("table_name"), F.struct("written_at", "write_id", "source_tables").alias("write"))
+    rank = F.struct("write.written_at", "write.write_id")
+    current = materialize(latest.where("table_name IS NOT NULL").groupBy("table_name").agg(F.max_by("write", rank).alias("write")), "current-writes")
+    sources = F.explode(F.transform("write.source_tables", lambda s: F.lower(F.trim(s))))
+    edges = materialize(current.select(sources.alias("src"), F.col("table_name").alias("dst")).where("src IS NOT NULL").distinct(), "current-sources")
+
+    written = current.select("table_name", F.col("write.written_at").alias("last_written"))
+    source, target = (written.toDF(end, f"{end}_written") for end in ("src", "dst"))
+    behind = edges.join(source, "src").join(target, "dst").where("src_written > dst_written").select(F.col("dst").alias("node"))
+    behind = materialize(behind.distinct(), "behind")
+    outdated = behind.union(reachable_from(edges, behind).select("node")).distinct()
+
+    # Each cycle is one step of the plan, named after one of its tables.
+    cycles = cyclic_components(edges).select("node", "component")
+    steps = outdated.join(cycles, "node", "left").select("node", F.coalesce("component", "node").alias("step"), F.col("component").isNotNull().alias("in_cycle"))
+    steps = materialize(steps, "refresh-steps")
+    source, target = (steps.select(F.col("node").alias(end), F.col("step").alias(f"{end}_step")) for end in ("src", "dst"))
+    order = edges.join(source, "src").join(target, "dst").where("src_step <> dst_step").select(F.col("src_step").alias("src"), F.col("dst_step").alias("dst"))
+    waves = longest_chains(steps.select("step"), order).select(F.col("node").alias("step"), F.col("length").alias("wave"))
+    return steps.join(waves, "step").join(written, F.col("node") == F.col("table_name")).select("table_name", "wave", "last_written", "in_cycle")

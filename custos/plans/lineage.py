@@ -276,3 +276,26 @@ SELECT suspect.t AS table_name, min(suspect.ts) AS suspect_since, any_value(owne
 FROM suspect LEFT JOIN clean USING (t) LEFT JOIN owner USING (t)
 WHERE clean.ts IS NULL OR suspect.ts > clean.ts GROUP BY suspect.t
 """
+
+
+def refresh_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Outdated tables and the order in which to rebuild them."""
+    return lineage.refresh_plan(read_table(spark, base, "write_log"))
+
+
+REFRESH_PLAN_SQL = """
+WITH RECURSIVE c AS (
+  SELECT lower(trim(target_table)) AS t, arg_max(written_at, (written_at, write_id)) AS w,
+         arg_max(coalesce(source_tables, []), (written_at, write_id)) AS s
+  FROM write_log GROUP BY 1),
+e AS (SELECT DISTINCT lower(trim(s)) AS s, t FROM (SELECT t, unnest(s) AS s FROM c) WHERE s IS NOT NULL),
+r AS (SELECT s, t FROM e UNION SELECT r.s, e.t FROM r JOIN e ON r.t = e.s),
+behind AS (SELECT DISTINCT e.t FROM e JOIN c a ON a.t = e.s JOIN c b ON b.t = e.t WHERE a.w > b.w),
+o AS (SELECT t FROM behind UNION SELECT r.t FROM r JOIN behind ON r.s = behind.t),
+g AS (SELECT o.t, coalesce((SELECT min(a.t) FROM r a JOIN r b ON a.s = b.t AND a.t = b.s WHERE a.s = o.t), o.t) AS g FROM o),
+d AS (SELECT DISTINCT a.g AS s, b.g AS t FROM e JOIN g a ON a.t = e.s JOIN g b ON b.t = e.t WHERE a.g <> b.g),
+n AS (SELECT DISTINCT g, 1 AS wave FROM g UNION SELECT d.t, wave + 1 FROM n JOIN d ON d.s = n.g)
+SELECT g.t AS table_name, max(wave) AS wave, any_value(c.w) AS last_written,
+       EXISTS (SELECT 1 FROM r WHERE r.s = g.t AND r.t = g.t) AS in_cycle
+FROM g JOIN n USING (g) JOIN c ON c.t = g.t GROUP BY g.t
+"""
