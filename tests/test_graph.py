@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import deque
+from pathlib import Path
 
 from custos.operators.graph import cyclic_components, transitive_closure
+from custos.session import checkpoint_root
+
+
+def _kept_bytes(spark):
+    """Size of the data files that jobs have left in the shared folder so far."""
+    files = Path(checkpoint_root(spark).removeprefix("file:")).rglob("part-*")
+    return sum(f.stat().st_size for f in files)
 
 
 def brute_closure(edges):
@@ -38,6 +46,24 @@ def test_closure_matches_brute_force(spark):
         assert got == brute_closure(edges), f"trial {trial}"
 
 
+def test_closure_with_a_bit_for_each_pair_matches_brute_force(spark):
+    rng = random.Random(5)
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(9)] + [("c9", "c2"), ("c4", "c4")]
+    wide = [(f"n{rng.randrange(700)}", f"n{rng.randrange(700)}") for _ in range(800)]
+    df = spark.createDataFrame(chain + wide + wide[:5] + [(None, "n1"), ("n1", None)], "src string, dst string")
+    got = [(r.src, r.dst, r.depth) for r in transitive_closure(df, few=0).collect()]
+    assert sorted(got) == sorted((*pair, depth) for pair, depth in brute_closure(chain + wide).items())
+
+
+def test_large_closure_keeps_less_than_its_pairs(spark):
+    rng = random.Random(7)
+    edges = [(f"some_schema.table_{rng.randrange(400)}", f"some_schema.table_{rng.randrange(400)}") for _ in range(1600)]
+    before = _kept_bytes(spark)
+    closure = transitive_closure(spark.createDataFrame(edges, "src string, dst string"), few=0)
+    kept = _kept_bytes(spark) - before
+    assert kept < 8 * closure.count()
+
+
 def test_components_of_cycles(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e"), ("f", "g")]
     df = spark.createDataFrame(edges, "src string, dst string")
