@@ -118,3 +118,17 @@ def test_a_policy_change_that_alters_nothing_has_no_impact(spark):
     assert security.policy_impact(people, before, policy((" A@x.com", "usa", 2), ("a@x.com", "fr ", None))).count() == 0
     changed = security.policy_impact(people, before, policy(("a@x.com", "FR", 0), ("a@x.com", "USA", 0))).collect()
     assert {(r["change"], r["country"], r["customer_firstname"] == "A") for r in changed} == {("added", "fr", True), ("removed", "fr", False)}
+
+
+def _steps(result):
+    """The plan that a result still has to go through when it is read."""
+    return result._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_readers_get_their_changes_without_a_comparison_of_their_rows(spark):
+    columns = "id long, creation_date string, country string, gender double, age_group double, customer_firstname string, customer_lastname string, customer_email string"
+    people = spark.createDataFrame([(i, None, "FR", 0.0, 1.0, "Ann", None, None) for i in (1, 1, 2)], columns)
+    policy = lambda flag: spark.createDataFrame([(f"r{i}@x.com", "FR", flag) for i in range(4)], "analyst_email string, country_filter string, gdpr_filter long")
+    changed = security.policy_impact(people, policy(0), policy(1))
+    assert "Aggregate" not in _steps(changed)
+    assert sorted(changed.groupBy("change", "id").count().collect()) == [("added", 1, 8), ("added", 2, 4), ("removed", 1, 8), ("removed", 2, 4)]
