@@ -406,21 +406,30 @@ def unused_grants(grants: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def table_readers(holdings: DataFrame, closure: DataFrame) -> DataFrame:
-    """(table_name, user): users holding SELECT on a table directly or through groups.
+def table_readers(holdings: DataFrame, closure: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Users holding SELECT on tables, directly or through groups, without a row for each of them.
 
-    Holdings are narrowed to TABLE/SELECT before they meet the group closure,
-    so only the answer's pairs are produced, not every effective privilege.
+    Returns (user, alike), the users with groups (see :func:`members_alike`);
+    (alike, table_name), what they may read through these; and (user, table_name),
+    what users may read by themselves only.
     """
     selects = holdings.where((F.col("object_type") == "TABLE") & (F.col("privilege") == "SELECT")).select(
         "holder", F.col("object_name").alias("table_name")
     )
-    users = closure.where(F.col("member").contains("@")).select("member", "group_name")
-    via_groups = selects.join(users, selects["holder"] == users["group_name"]).select(
-        "table_name", F.col("member").alias("user")
-    )
-    direct = selects.where(F.col("holder").contains("@")).select("table_name", F.col("holder").alias("user"))
-    return via_groups.unionByName(direct).distinct()
+    members, groups = members_alike(closure.where(F.col("member").contains("@")))
+    users = members.withColumnRenamed("member", "user")
+    shared = groups.join(selects.withColumnRenamed("holder", "group_name"), "group_name").select("alike", "table_name").distinct()
+    shared = materialize(shared, "shared-tables")
+    direct = selects.where(F.col("holder").contains("@")).withColumnRenamed("holder", "user").join(users, "user", "left")
+    direct = direct.join(shared, ["alike", "table_name"], "left_anti").select("user", "table_name").distinct()
+    return users, shared, materialize(direct, "direct-tables")
+
+
+def reader_counts(users: DataFrame, shared: DataFrame, direct: DataFrame) -> DataFrame:
+    """(table_name, readers) from what :func:`table_readers` returns."""
+    sizes = users.groupBy("alike").agg(F.count("*").alias("readers"))
+    counts = shared.join(sizes, "alike").select("table_name", "readers").unionByName(direct.select("table_name", F.lit(1).cast("long").alias("readers")))
+    return counts.groupBy("table_name").agg(F.sum("readers").alias("readers"))
 
 
 def access_review(grants: DataFrame, audit: DataFrame, holdings: DataFrame, closure: DataFrame) -> DataFrame:
@@ -430,28 +439,30 @@ def access_review(grants: DataFrame, audit: DataFrame, holdings: DataFrame, clos
         .select(norm_lower("object_name").alias("table_name"))
         .distinct()
     )
-    may = table_readers(holdings, closure)
+    users, shared, direct = table_readers(holdings, closure)
     did = (
         _credential_uses(audit)
         .where(F.col("email").isNotNull() & F.col("table_name").isNotNull())
         .select("table_name", F.col("email").alias("user"))
         .distinct()
     )
-    marked = may.join(did.withColumn("did", F.lit(True)), ["table_name", "user"], "left")
-    may_counts = marked.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("may_read"),
-        F.count(F.when(F.col("did").isNull(), 1)).alias("unused_readers"),
-    )
-    did_counts = did.groupBy("table_name").agg(F.count(F.lit(1)).alias("did_read"))
-    return (
-        tables.join(may_counts, "table_name", "left")
-        .join(did_counts, "table_name", "left")
-        .select(
-            "table_name",
-            F.coalesce("may_read", F.lit(0)).cast("bigint").alias("may_read"),
-            F.coalesce("did_read", F.lit(0)).cast("bigint").alias("did_read"),
-            F.coalesce("unused_readers", F.lit(0)).cast("bigint").alias("unused_readers"),
-        )
+    did = materialize(did, "table-uses")
+    # Readers who did are found among the uses; the other readers need no row each.
+    through_groups = did.join(users, "user").join(shared, ["alike", "table_name"], "left_semi").select("table_name")
+    both = through_groups.unionByName(did.join(direct, ["user", "table_name"], "left_semi").select("table_name"))
+    counts = [
+        reader_counts(users, shared, direct).withColumnRenamed("readers", "may_read"),
+        did.groupBy("table_name").agg(F.count("*").alias("did_read")),
+        both.groupBy("table_name").agg(F.count("*").alias("used")),
+    ]
+    for count in counts:
+        tables = tables.join(count, "table_name", "left")
+    may, used = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("may_read", "used"))
+    return tables.select(
+        "table_name",
+        may.alias("may_read"),
+        F.coalesce("did_read", F.lit(0)).cast("bigint").alias("did_read"),
+        (may - used).alias("unused_readers"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custos.functions.text import norm_lower
-from custos.operators.entitlements import current_owners, table_readers
+from custos.operators.entitlements import current_owners, reader_counts, table_readers
 from custos.operators.graph import cyclic_components, longest_chains, reachable_from, transitive_closure
 from custos.session import materialize
 
@@ -169,7 +169,7 @@ def personal_data_register(
     seeds = materialize(named.join(masked, "node", "left_anti"), "personal-columns")
     personal = seeds.unionByName(reachable_from(mapped.where("NOT masks"), seeds).select("node"))
     tables = personal.groupBy(F.col("node.t").alias("table_name")).agg(F.array_sort(F.collect_set("node.c")).alias("personal_columns"))
-    readers = table_readers(holdings, groups).groupBy("table_name").agg(F.count(F.lit(1)).alias("readers"))
+    readers = reader_counts(*table_readers(holdings, groups))
     owner = current_owners(owners).where("object_type = 'TABLE'").select(F.col("object_name").alias("table_name"), "owner")
     return tables.join(readers, "table_name", "left").join(owner, "table_name", "left").select(
         "table_name", "personal_columns", F.coalesce("readers", F.lit(0)).cast("long").alias("readers"), "owner"
