@@ -64,6 +64,15 @@ def test_large_closure_keeps_less_than_its_pairs(spark):
     assert kept < 8 * closure.count()
 
 
+def test_large_closure_goes_several_hops_between_writes(spark):
+    written = lambda: len(list(Path(checkpoint_root(spark).removeprefix("file:")).glob("custos-work/reached-*")))
+    before = written()
+    chain = [(f"n{i:02}", f"n{i + 1:02}") for i in range(14)] + [("n14", "n12")]
+    closure = transitive_closure(spark.createDataFrame(chain, "src string, dst string"), few=0)
+    assert written() - before <= 3
+    assert sorted(map(tuple, closure.collect())) == sorted((*pair, depth) for pair, depth in brute_closure(chain).items())
+
+
 def test_components_of_cycles(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "e"), ("f", "g")]
     df = spark.createDataFrame(edges, "src string, dst string")
