@@ -411,17 +411,22 @@ def table_readers(holdings: DataFrame, closure: DataFrame) -> tuple[DataFrame, D
 
     Returns (user, alike), the users with groups (see :func:`members_alike`);
     (alike, table_name), what they may read through these; and (user, table_name),
-    what users may read by themselves only.
+    what users may read by themselves only.  Tables open to exactly the same groups are
+    matched with the users once; (alike, table_name) is only put together as it is read.
     """
     selects = holdings.where((F.col("object_type") == "TABLE") & (F.col("privilege") == "SELECT")).select(
         "holder", F.col("object_name").alias("table_name")
     )
     members, groups = members_alike(closure.where(F.col("member").contains("@")))
     users = members.withColumnRenamed("member", "user")
-    shared = groups.join(selects.withColumnRenamed("holder", "group_name"), "group_name").select("alike", "table_name").distinct()
-    shared = materialize(shared, "shared-tables")
+    opened = selects.withColumnRenamed("holder", "group_name").join(groups.select("group_name").distinct(), "group_name", "left_semi")
+    tables, openers = members_alike(opened.withColumnRenamed("table_name", "member"))
+    tables = tables.toDF("table_name", "tables")
+    pairs = groups.join(openers.withColumnRenamed("alike", "tables"), "group_name").select("alike", "tables").distinct()
+    pairs = materialize(pairs, "shared-tables")
+    shared = multiplied(tables, pairs, "tables").select("alike", "table_name")
     direct = selects.where(F.col("holder").contains("@")).withColumnRenamed("holder", "user").join(users, "user", "left")
-    direct = direct.join(shared, ["alike", "table_name"], "left_anti").select("user", "table_name").distinct()
+    direct = direct.join(tables, "table_name", "left").join(pairs, ["alike", "tables"], "left_anti").select("user", "table_name").distinct()
     return users, shared, materialize(direct, "direct-tables")
 
 

@@ -46,6 +46,23 @@ def test_readers_are_counted_without_a_row_for_each(spark, rights):
     assert dict(ent.reader_counts(users, shared, direct).collect()) == {"t1": 3, "t2": 3, "t3": 2, "t4": 1}
 
 
+def test_tables_open_to_the_same_groups_are_matched_with_users_once(spark):
+    from pathlib import Path
+
+    from custos.session import checkpoint_root
+
+    kept = lambda: set(Path(checkpoint_root(spark).removeprefix("file:")).glob("custos-work/shared-tables-*"))
+    holdings = spark.range(30).selectExpr("IF(id < 20, 'team', 'all') AS holder", "'TABLE' AS object_type", "concat('t', id) AS object_name", "'SELECT' AS privilege")
+    holdings = holdings.union(spark.createDataFrame([("ann@x", "TABLE", "t0", "SELECT"), ("ann@x", "TABLE", "t25", "SELECT")], holdings.schema))
+    groups = spark.createDataFrame([("ann@x", "team", 1), ("bob@x", "team", 1), ("cid@x", "all", 1)], "member string, group_name string, depth int")
+    before = kept()
+    readers = ent.table_readers(holdings, groups)
+    (written,) = kept() - before
+    assert spark.read.parquet(str(written)).count() == 2
+    expected = {f"t{i}": 2 if i < 20 or i == 25 else 1 for i in range(30)}
+    assert dict(ent.reader_counts(*readers).collect()) == expected
+
+
 def test_a_multiplied_join_is_the_same_with_and_without_broadcast(spark):
     rows = spark.range(60).selectExpr("id % 3 AS k", "id AS a")
     others = spark.range(40).selectExpr("id % 4 AS k", "id AS b")
