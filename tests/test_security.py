@@ -121,6 +121,37 @@ def test_salted_extract_equals_broadcast_extract(spark, sf001):
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, wide.collect()))
 
 
+def written_extracts(spark, policies, out, **sizes):
+    security.write_reader_extracts(customers(spark), policies, out, **sizes)
+    schema = security.gdpr_secure_extract_all(customers(spark), policies).schema
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
+
+
+def test_written_extracts_equal_the_view_of_each_reader(spark, tmp_path):
+    from collections import Counter
+
+    # Made-up readers: shared and unshared rights, several countries, no email, no customers.
+    rows = [(f"r{i}@x.com", "FR", i % 2) for i in range(9)] + [(f" R{i}@x.com", "usa ", None) for i in range(5)]
+    rows += [(None, "USA", 0), ("n@x.com", "PERU", 0), ("m@x.com", None, 0)]
+    policies = spark.createDataFrame(rows, POLICY)
+    want = Counter(map(tuple, security.gdpr_secure_extract_all(customers(spark), policies).collect()))
+    assert sum(want.values()) == 9 * 2 + 5 * 3 + 3
+    for i, sizes in enumerate([{}, {"rows_per_file": 1}, {"rows_per_task": 1}, {"rows_per_file": 2, "rows_per_task": 3}]):
+        got = written_extracts(spark, policies, f"{tmp_path}/{i}", **sizes)
+        assert Counter(map(tuple, got.collect())) == want, sizes
+    folders = {p.name for p in (tmp_path / "0").iterdir() if p.is_dir()}
+    assert folders == {f"analyst_email=r{i}@x.com" for i in range(9)} | {"analyst_email=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_extracts_of_readers_with_equal_rights_are_worked_out_once(spark, tmp_path, monkeypatch):
+    policies = spark.createDataFrame([(f"r{i}@x.com", "FR", 1) for i in range(2000)], POLICY)
+    whole, views = security.gdpr_secure_extract_all, []
+    monkeypatch.setattr(security, "gdpr_secure_extract_all", lambda *a, **k: views.append(whole(*a, **k)) or views[-1])
+    security.write_reader_extracts(customers(spark), policies, f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4000
+    assert len(views) == 1 and views[0].count() <= 400
+
+
 def test_customer_validation_rules_match_python(spark):
     import datetime as dt
     import re
